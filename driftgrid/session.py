@@ -24,7 +24,8 @@ RECOMMENDED_CONF = {
 def build_session(master: str = "local[*]", app_name: str = "driftgrid", **conf: str) -> SparkSession:
     """A session with the settings the jobs are tuned for."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for k, v in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}.items():
+    quiet = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    for k, v in {**RECOMMENDED_CONF, **quiet, **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
@@ -56,6 +57,12 @@ def new_run_id() -> str:
 
 
 def checkpointed(df):
-    """Materialise a frame into the shared checkpoint folder, cutting its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise a frame as Parquet in the shared folder and read it back.
+
+    This cuts the lineage in one pass over the data, and the copy survives the
+    loss of any executor.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/driftgrid/materialized/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
