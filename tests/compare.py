@@ -67,3 +67,7 @@ def diff(a, b, limit=5):
     only_a = [r for r in sa if sa[r] != sb.get(r, 0)][:limit]
     only_b = [r for r in sb if sb[r] != sa.get(r, 0)][:limit]
     return only_a, only_b
+
+
+def sql_columns(con, sql) -> list[str]:
+    return [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
