@@ -40,15 +40,33 @@ def _cube(c: Column, side: float) -> Column:
     return F.floor(c / F.lit(side))
 
 
-def radius_pairs(queries: DataFrame, targets: DataFrame, max_km: float) -> DataFrame:
+# Targets up to this many rows are broadcast; larger target sets are shuffled.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, so it may be broadcast.
+
+    The count is an action; pass a materialised frame so it is cheap.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def radius_pairs(queries: DataFrame, targets: DataFrame, max_km: float, broadcast_targets: bool = False) -> DataFrame:
     """All (query, target) pairs within ``max_km`` great-circle distance, boundary included.
 
     ``queries`` has ``q_lat, q_lon`` and ``targets`` has ``t_lat, t_lon``, plus any
-    other columns; the result has both sides' columns and ``distance_km``.
+    other columns; the result has both sides' columns and ``distance_km``. With
+    ``broadcast_targets`` (for a target set of checked size) the query side is
+    not shuffled, so all pairs of a query are produced inside one task.
     """
     side = max_km * (1.0 + 1e-9) + 1e-6
+    parts = _fan_out_partitions(queries)
     tx, ty, tz = earth_xyz(F.col("t_lat"), F.col("t_lon"))
     t = targets.withColumns({"cx": _cube(tx, side), "cy": _cube(ty, side), "cz": _cube(tz, side)})
+    if broadcast_targets:
+        t = F.broadcast(t)
+        queries = queries.repartition(parts, F.xxhash64("q_lat", "q_lon"))
     qx, qy, qz = earth_xyz(F.col("q_lat"), F.col("q_lon"))
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
                         for a, b, c in _OFFSETS_3D])
@@ -57,19 +75,34 @@ def radius_pairs(queries: DataFrame, targets: DataFrame, max_km: float) -> DataF
          .withColumns({"cx": F.col("_qx") + F.col("_o.a"), "cy": F.col("_qy") + F.col("_o.b"),
                        "cz": F.col("_qz") + F.col("_o.c")})
          .drop("_qx", "_qy", "_qz", "_o"))
+    if not broadcast_targets:
+        q = q.repartition(parts, "cx", "cy", "cz")
+        t = t.repartition(parts, "cx", "cy", "cz")
     d = haversine_km(F.col("q_lat"), F.col("q_lon"), F.col("t_lat"), F.col("t_lon"))
     return (q.join(t, ["cx", "cy", "cz"], "inner").drop("cx", "cy", "cz")
             .withColumn("distance_km", d).where(F.col("distance_km") <= F.lit(max_km)))
 
 
+def _fan_out_partitions(df: DataFrame) -> int:
+    """Partition count for the input of a join whose output far outgrows it.
+
+    Adaptive execution sizes partitions by input bytes, which would put a
+    small input with a large fan-out into a handful of tasks; an explicit
+    count (the configured shuffle parallelism) is kept as is.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _grid_pairs(queries: DataFrame, targets: DataFrame, side: float) -> DataFrame:
     """Pairs whose plain-degree distance is at most ``side``, by a 2-D cell join."""
-    t = targets.withColumns({"gx": _cube(F.col("t_lat"), side), "gy": _cube(F.col("t_lon"), side)})
+    parts = _fan_out_partitions(queries)
+    t = (targets.withColumns({"gx": _cube(F.col("t_lat"), side), "gy": _cube(F.col("t_lon"), side)})
+         .repartition(parts, "gx", "gy"))
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in _OFFSETS_2D])
     q = (queries.withColumn("_o", F.explode(offsets))
          .withColumns({"gx": _cube(F.col("q_lat"), side) + F.col("_o.a"),
                        "gy": _cube(F.col("q_lon"), side) + F.col("_o.b")})
-         .drop("_o"))
+         .drop("_o").repartition(parts, "gx", "gy"))
     d2 = squared_degrees(F.col("q_lat"), F.col("q_lon"), F.col("t_lat"), F.col("t_lon"))
     return (q.join(t, ["gx", "gy"], "inner").drop("gx", "gy")
             .withColumn("d2", d2).where(F.col("d2") <= F.lit(side * side)))
