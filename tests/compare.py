@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 7) + 0.0
+        return v + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -58,15 +58,39 @@ def rows_of_duck(con, sql, cols):
     return sorted((tuple(_norm(r[i]) for i in idx) for r in res.fetchall()), key=repr)
 
 
+def _split(row):
+    exact = tuple(x for x in row if not isinstance(x, float))
+    approx = tuple(x for x in row if isinstance(x, float))
+    return exact, approx
+
+
+def _close(a, b, rel=1e-9, abs_tol=1e-9):
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol) for x, y in zip(a, b))
+
+
 def diff(a, b, limit=5):
-    sa, sb = {}, {}
+    """Rows of ``a`` and ``b`` that have no partner; non-float values must be equal
+    and floats equal within a relative 1e-9."""
+    groups_a, groups_b = {}, {}
     for r in a:
-        sa[r] = sa.get(r, 0) + 1
+        e, f = _split(r)
+        groups_a.setdefault(repr(e), []).append((r, f))
     for r in b:
-        sb[r] = sb.get(r, 0) + 1
-    only_a = [r for r in sa if sa[r] != sb.get(r, 0)][:limit]
-    only_b = [r for r in sb if sb[r] != sa.get(r, 0)][:limit]
-    return only_a, only_b
+        e, f = _split(r)
+        groups_b.setdefault(repr(e), []).append((r, f))
+    only_a, only_b = [], []
+    for k in set(groups_a) | set(groups_b):
+        xs = sorted(groups_a.get(k, []), key=lambda t: t[1])
+        ys = sorted(groups_b.get(k, []), key=lambda t: t[1])
+        unmatched = list(ys)
+        for r, f in xs:
+            hit = next((i for i, (_, g) in enumerate(unmatched) if _close(f, g)), None)
+            if hit is None:
+                only_a.append(r)
+            else:
+                unmatched.pop(hit)
+        only_b.extend(r for r, _ in unmatched)
+    return only_a[:limit], only_b[:limit]
 
 
 def sql_columns(con, sql) -> list[str]:
