@@ -76,23 +76,46 @@ def order_key(df: DataFrame) -> DataFrame:
     return df.withColumn("_k", F.struct("added_at", "event_id"))
 
 
-def relevant_tail(events: DataFrame, limit: int = LIMIT) -> DataFrame:
-    """Each user's events from the ``limit``-th newest candidate's add onwards."""
+def _live_and_candidates(events: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Events after each user's last clear, and the newest ``limit`` candidates per user.
+
+    A candidate is a key whose last event is an add; it carries that add's fields.
+    """
     ev = order_key(events.dropDuplicates(["event_id"]))
     last_clear = (ev.where(F.col("op") == "clear").groupBy("user_id").agg(F.max("_k").alias("_clear")))
     live = (ev.where(F.col("op").isin("add", "remove"))
             .join(last_clear, "user_id", "left")
             .where(F.col("_clear").isNull() | (F.col("_k") > F.col("_clear"))).drop("_clear"))
-    last = (live.groupBy("user_id", "zone_id", "species")
-            .agg(F.max_by(F.struct("op", "_k"), F.col("_k")).alias("_last")))
-    cands = last.where(F.col("_last.op") == "add").select("user_id", F.col("_last._k").alias("_k"))
+    item = F.struct("op", "_k", *ITEM_FIELDS)
+    last = live.groupBy("user_id", "zone_id", "species").agg(F.max_by(item, F.col("_k")).alias("_last"))
     w = Window.partitionBy("user_id").orderBy(F.desc("_k"))
-    cutoff = (cands.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= limit)
-              .groupBy("user_id").agg(F.min("_k").alias("_from")))
+    cands = (last.where(F.col("_last.op") == "add")
+             .select("user_id", *[F.col(f"_last.{c}").alias(c) for c in ["_k", *ITEM_FIELDS]])
+             .withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= limit))
+    return live, cands
+
+
+def relevant_tail(events: DataFrame, limit: int = LIMIT) -> DataFrame:
+    """Each user's events from the ``limit``-th newest candidate's add onwards."""
+    live, cands = _live_and_candidates(events, limit)
+    cutoff = cands.groupBy("user_id").agg(F.min("_k").alias("_from"))
     return live.join(cutoff, "user_id").where(F.col("_k") >= F.col("_from")).drop("_from", "_k")
 
 
 def saved_items(events: DataFrame, limit: int = LIMIT) -> DataFrame:
-    """Each user's final saved list, position 1 being the newest item."""
-    tail = relevant_tail(events, limit).select("user_id", "op", *ITEM_FIELDS)
-    return tail.groupBy("user_id").applyInPandas(_replay_group, SAVED_ITEMS_SCHEMA)
+    """Each user's final saved list, position 1 being the newest item.
+
+    A user whose relevant tail holds at most ``limit`` adds can never reach
+    the limit in it, so the list is exactly the candidates, newest first; only
+    the other users' tails are replayed.
+    """
+    live, cands = _live_and_candidates(events, limit)
+    cutoff = cands.groupBy("user_id").agg(F.min("_k").alias("_from"))
+    tail = live.join(cutoff, "user_id").where(F.col("_k") >= F.col("_from"))
+    adds = tail.where(F.col("op") == "add").groupBy("user_id").agg(F.count(F.lit(1)).alias("_adds"))
+    heavy = adds.where(F.col("_adds") > limit).select("user_id")
+    light = (cands.join(heavy, "user_id", "left_anti")
+             .select("user_id", F.col("_r").cast("int").alias("position"), *ITEM_FIELDS))
+    replayed = (tail.join(heavy, "user_id", "left_semi").select("user_id", "op", *ITEM_FIELDS)
+                .groupBy("user_id").applyInPandas(_replay_group, SAVED_ITEMS_SCHEMA))
+    return light.select(*OUTPUT_COLUMNS).unionByName(replayed)

@@ -72,7 +72,7 @@ def test_request_dates_rules(spark):
 def test_ical_escape_order(spark):
     # Made-up location text with every character that needs escaping.
     df = spark.createDataFrame([("a\\b\nc,d;e",)], "t string")
-    assert df.select(ical_escape(F.col("t"))).first()[0] == "a\\\\b\\nc\\,d\;e"
+    assert df.select(ical_escape(F.col("t"))).first()[0] == "a\\\\b\\nc\\,d\\;e"
 
 
 def _random_points(n, seed):
