@@ -131,6 +131,8 @@ def nearest_record(queries: DataFrame, targets: DataFrame, order: str, payload:
         found.append(hit)
         if i < len(ladder_km) - 1:
             remaining = checkpointed(remaining.join(hit.select("q_lat", "q_lon"), ["q_lat", "q_lon"], "left_anti"))
+            if remaining.isEmpty():
+                break
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
@@ -151,6 +153,8 @@ def nearest_in_degrees(queries: DataFrame, targets: DataFrame, order: str, paylo
         hit = checkpointed(_nearest_of(_grid_pairs(remaining, targets, side), "d2", order, cols))
         found.append(hit)
         remaining = checkpointed(remaining.join(hit.select("q_lat", "q_lon"), ["q_lat", "q_lon"], "left_anti"))
+        if remaining.isEmpty():
+            return _union(found)
     ext = (remaining.select(F.col("q_lat").alias("a"), F.col("q_lon").alias("b"))
            .unionByName(targets.select(F.col("t_lat").alias("a"), F.col("t_lon").alias("b")))
            .agg(F.max("a") - F.min("a"), F.max("b") - F.min("b")).first())
@@ -158,7 +162,11 @@ def nearest_in_degrees(queries: DataFrame, targets: DataFrame, order: str, paylo
     # within the cell-side radius, since a diagonal is at most √2 × the extent.
     span = 1.5 * max(ext[0] or 0.0, ext[1] or 0.0) + 1.0
     found.append(_nearest_of(_grid_pairs(remaining, targets, span), "d2", order, cols))
-    out = found[0]
-    for f in found[1:]:
+    return _union(found)
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
         out = out.unionByName(f)
     return out
