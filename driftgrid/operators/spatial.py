@@ -41,7 +41,7 @@ def _cube(c: Column, side: float) -> Column:
 
 
 # Targets up to this many rows are broadcast; larger target sets are shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
