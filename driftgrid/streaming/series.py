@@ -5,15 +5,21 @@ the number of samples, so a merge only adds partial sums: the series always
 equals a full recomputation. A *ledger* of sample ids already counted makes a
 merge idempotent: a tow delivered twice, or a batch merged twice, counts once.
 
-Commits are atomic without renames: every merge writes a new series version
-and a ledger slice into fresh folders, then appends one row naming them to a
-manifest. Readers take the newest manifest row, so a merge stopped half-way
-leaves the previous series in force.
+Both the series and the ledger are kept per month. Copies of a tow are
+identical rows, so they fall in the same month, and a merge reads and
+rewrites only the months its batch touches: late tows cost the months they
+land in, not the whole history.
+
+Commits are atomic without renames: a merge writes its months into a fresh
+folder, then appends one manifest row mapping every month to the folder that
+holds its current version. Readers take the newest manifest row, so a merge
+stopped half-way leaves the previous series in force.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,41 +35,47 @@ STATE_SCHEMA = StructType([
     StructField("lat_bin", DoubleType()), StructField("lon_bin", DoubleType()), StructField("month", DateType()),
     StructField("count_sum", DoubleType()), StructField("count_n", LongType()), StructField("n_samples", LongType()),
 ])
-LEDGER_SCHEMA = StructType([StructField("sample_id", LongType())])
+LEDGER_SCHEMA = StructType([StructField("sample_id", LongType()), StructField("month", DateType())])
 MANIFEST_SCHEMA = StructType([
-    StructField("version", IntegerType()), StructField("series_path", StringType()),
-    StructField("ledger_paths", StringType()), StructField("committed_at", TimestampType()),
+    StructField("version", IntegerType()), StructField("months", StringType()),
+    StructField("committed_at", TimestampType()),
 ])
 SERIES_COLUMNS = ["region_id", "lat_bin", "lon_bin", "month", "larvae_density", "n_samples"]
 
 
 class MonthlySeriesStore:
-    """Monthly density per rounded quarter-degree cell, stored under ``root``."""
+    """Monthly density per rounded quarter-degree cell, stored under ``root``.
+
+    A manifest row's ``months`` maps each month to the folders holding its
+    series rows and its ledger slices.
+    """
 
     def __init__(self, spark: SparkSession, root: str, grid: str = "round"):
         self.spark, self.root, self.grid = spark, root.rstrip("/"), grid
 
-    def _manifest(self) -> DataFrame | None:
+    def _head(self) -> tuple[int, dict]:
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/manifest")
+            m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/manifest")
+            row = m.orderBy(F.desc("version")).first()
         except Exception:
-            return None
+            row = None
+        if row is None:
+            return 0, {}
+        return row["version"], json.loads(row["months"])
 
-    def _head(self):
-        m = self._manifest()
-        return None if m is None else m.orderBy(F.desc("version")).first()
+    def _read(self, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def state(self) -> DataFrame:
-        head = self._head()
-        if head is None:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(head["series_path"])
+    def state(self, months: list[str] | None = None) -> DataFrame:
+        _, index = self._head()
+        keys = index if months is None else [m for m in months if m in index]
+        return self._read([index[m]["series"] for m in keys], STATE_SCHEMA)
 
-    def ledger(self) -> DataFrame:
-        head = self._head()
-        if head is None or not head["ledger_paths"]:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*head["ledger_paths"].split("\n"))
+    def ledger(self, months: list[str]) -> DataFrame:
+        _, index = self._head()
+        return self._read([p for m in months if m in index for p in index[m]["ledger"]], LEDGER_SCHEMA)
 
     def series(self) -> DataFrame:
         """The current series: ``region_id, lat_bin, lon_bin, month, larvae_density, n_samples``."""
@@ -74,33 +86,44 @@ class MonthlySeriesStore:
 
     def merge(self, tows: DataFrame) -> int:
         """Merge raw tows into the series; returns the new version number."""
-        head = self._head()
-        version = 1 if head is None else head["version"] + 1
-        fresh = (tows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-                 .dropDuplicates(["sample_id"])
-                 .join(self.ledger(), "sample_id", "left_anti"))
-        fresh = fresh.select("sample_id", "time", "latitude", "longitude", "larvae_count")
-        run = f"v{version:06d}-{new_run_id()}"
-        ledger_path = f"{self.root}/ledger/{run}"
-        fresh.select("sample_id").write.mode("errorifexists").parquet(ledger_path)
-        rows = fresh
+        version, index = self._head()
+        located = (tows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+                   .withColumn("month", month_start(F.col("time"))))
+        touched = sorted(str(r[0]) for r in located.select("month").distinct().collect())
+        if not touched:
+            return version
+        fresh = (located.dropDuplicates(["sample_id"])
+                 .join(self.ledger(touched), ["sample_id", "month"], "left_anti")
+                 .select("sample_id", "month", "latitude", "longitude", "larvae_count"))
+        run = f"{self.root}/v{version + 1:06d}-{new_run_id()}"
+        fresh_months = {str(r[0]) for r in fresh.select("month").distinct().collect()}
+        # Each month goes to its own folder and keeps ``month`` in the files, so
+        # a month's folder can be read on its own.
+        (fresh.select("sample_id", "month").withColumn("month_key", F.col("month"))
+         .write.mode("errorifexists").partitionBy("month_key").parquet(f"{run}/ledger"))
         count = nan_to_null(F.col("larvae_count"))
-        partial = (rows.groupBy(grid_bin(F.col("latitude"), self.grid).alias("lat_bin"),
-                                grid_bin(F.col("longitude"), self.grid).alias("lon_bin"),
-                                month_start(F.col("time")).alias("month"))
+        partial = (fresh.groupBy(grid_bin(F.col("latitude"), self.grid).alias("lat_bin"),
+                                 grid_bin(F.col("longitude"), self.grid).alias("lon_bin"), "month")
                    .agg(F.sum(count).alias("count_sum"), F.count(count).alias("count_n"),
                         F.count(F.lit(1)).alias("n_samples")))
-        merged = (self.state().unionByName(partial)
+        merged = (self.state(touched).unionByName(partial)
                   .groupBy("lat_bin", "lon_bin", "month")
                   .agg(F.sum("count_sum").alias("count_sum"), F.sum("count_n").alias("count_n"),
                        F.sum("n_samples").alias("n_samples")))
-        series_path = f"{self.root}/series/{run}"
-        merged.write.mode("errorifexists").parquet(series_path)
-        previous = [] if head is None or not head["ledger_paths"] else head["ledger_paths"].split("\n")
-        row = (version, series_path, "\n".join(previous + [ledger_path]), dt.datetime.now(dt.timezone.utc))
+        (merged.withColumn("month_key", F.col("month"))
+         .write.mode("errorifexists").partitionBy("month_key").parquet(f"{run}/series"))
+        new_index = dict(index)
+        for m in touched:
+            if m not in index and m not in fresh_months:
+                continue
+            ledger = index.get(m, {"ledger": []})["ledger"]
+            if m in fresh_months:
+                ledger = ledger + [f"{run}/ledger/month_key={m}"]
+            new_index[m] = {"series": f"{run}/series/month_key={m}", "ledger": ledger}
+        row = (version + 1, json.dumps(new_index, sort_keys=True), dt.datetime.now(dt.timezone.utc))
         self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/manifest")
-        return version
+        return version + 1
 
 
 def stream_into_series(spark: SparkSession, source_dir: str, store: MonthlySeriesStore, checkpoint: str,
