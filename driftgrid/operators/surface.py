@@ -8,11 +8,12 @@ by a scalar subquery, which every row then scores with array functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftgrid.functions.dates import parse_iso_date
 from driftgrid.functions.labels import clamp01, threshold_label
+from driftgrid.operators.ordering import with_positions
 
 # Coastal latitude bands, south to north: a latitude below each bound takes that
 # name; anything further north is the last name.
@@ -53,10 +54,11 @@ def coast_segments(knots: DataFrame, bucket_deg: float = 1.0) -> DataFrame:
     Each bucket row lists every segment overlapping it; the table is tiny
     (a few rows per degree of coastline) and is broadcast.
     """
-    w = Window.orderBy("knot_ord")
-    seg = (knots.select("knot_ord", F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"),
-                        F.lead("lat").over(w).alias("lat_b"), F.lead("lon").over(w).alias("lon_b"))
-           .where(F.col("lat_b").isNotNull()))
+    # Consecutive knots meet through an equi-join on the next position in knot order.
+    ordered = with_positions(knots.select("knot_ord", "lat", "lon"), "knot_ord", "i")
+    a = ordered.select("i", "knot_ord", F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"))
+    b = ordered.select((F.col("i") - 1).alias("i"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"))
+    seg = a.join(b, "i").drop("i")
     lo, hi = F.least("lat_a", "lat_b"), F.greatest("lat_a", "lat_b")
     per_bucket = seg.withColumn("bucket", F.explode(F.sequence(F.floor(lo / bucket_deg), F.floor(hi / bucket_deg))))
     return (per_bucket.groupBy("bucket")
