@@ -14,9 +14,8 @@ the table's current content is each user's list from its newest batch.
 
 from __future__ import annotations
 
-import sys
-
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd

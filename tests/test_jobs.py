@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from driftgrid.operators import model
-from driftgrid.plans import forecast, observations, planner, streams, surface, zones
+from driftgrid.plans import forecast, observations, planner, streams, surface
 from driftgrid.sources.tables import read_table
 
 

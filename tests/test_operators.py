@@ -7,7 +7,6 @@ import math
 import random
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from driftgrid.functions.dates import months_spanned, parse_iso_date
