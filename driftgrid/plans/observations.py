@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftgrid.functions.dates import month_start
 from driftgrid.operators import features, ingest
 from driftgrid.session import output_dir
 from driftgrid.sources.tables import read_table
@@ -23,18 +24,29 @@ def _catch(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "catch_records")
 
 
+# Target rows per written file of the clean tow table.
+ROWS_PER_FILE = 2_000_000
+
+
 def larvae_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write clean tows partitioned by month, and quarantined tows with a reason.
 
     The clean table is replaced whole, so a rerun after a stop leaves the same
-    table. Rows are range-partitioned on ``(month, sample_id)`` before the
-    write: each task covers a few consecutive months, so a busy month is split
-    across tasks and no task writes a file for every month.
+    table. A count per month (reading only the tow time) sizes the write:
+    each month is split into enough hash slices of ``sample_id`` that no file
+    exceeds about ``ROWS_PER_FILE`` rows, so a busy month is spread over
+    several tasks and quiet months do not scatter tiny files.
     """
-    clean, quarantine = ingest.larvae_ingest(_larvae(spark, data_dir))
+    larvae = _larvae(spark, data_dir)
+    clean, quarantine = ingest.larvae_ingest(larvae)
     out = output_dir(spark, "larvae_ingest", out_dir)
-    (clean.repartitionByRange("month", "sample_id").write.mode("overwrite")
-     .partitionBy("month").parquet(f"{out}/samples"))
+    per_month = (larvae.groupBy(month_start(F.col("time")).alias("month")).count()
+                 .select("month", F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(ROWS_PER_FILE))).alias("slices")))
+    slices = clean.join(F.broadcast(per_month), "month", "left").withColumn(
+        "_slice", F.pmod(F.xxhash64("sample_id"), F.coalesce(F.col("slices"), F.lit(1))))
+    parts = max(1, per_month.agg(F.sum("slices")).first()[0] or 1)
+    (slices.repartition(int(parts), "month", "_slice").drop("slices", "_slice")
+     .write.mode("overwrite").partitionBy("month").parquet(f"{out}/samples"))
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     stored = spark.read.parquet(f"{out}/samples")
     return stored.select(*[F.col(c).cast("date") if c == "month" else F.col(c)
