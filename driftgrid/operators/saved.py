@@ -15,21 +15,22 @@ found with distributed aggregates before any per-user replay:
 * so only events from the 50th-newest candidate's add onwards matter:
   replaying just those from an empty list gives exactly the final list.
 
-The replay itself is a small per-user fold over that tail (``applyInPandas``).
+Users whose tail can reach the limit are resolved with window aggregates that
+find which candidates the limit evicted; ``replay`` states the rules as a plain
+fold and serves the stream, which keeps one list per user in its state.
 """
 
 from __future__ import annotations
 
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType)
 
-# The per-user fold runs in Python workers; ship this module's code with the
-# task so workers need no installed copy of the package.
+# The stream's per-user fold calls ``replay`` in Python workers; ship this
+# module's code with the task so workers need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LIMIT = 50
@@ -63,15 +64,6 @@ def replay(events: list[dict], start: list[dict] | None = None, limit: int = LIM
     return items
 
 
-def _replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["added_at", "event_id"], kind="mergesort")
-    records = pdf.to_dict("records")
-    items = replay(records)
-    user = int(pdf["user_id"].iloc[0])
-    rows = [{"user_id": user, "position": i + 1, **it} for i, it in enumerate(items)]
-    return pd.DataFrame(rows, columns=OUTPUT_COLUMNS)
-
-
 def order_key(df: DataFrame) -> DataFrame:
     return df.withColumn("_k", F.struct("added_at", "event_id"))
 
@@ -102,20 +94,52 @@ def relevant_tail(events: DataFrame, limit: int = LIMIT) -> DataFrame:
     return live.join(cutoff, "user_id").where(F.col("_k") >= F.col("_from")).drop("_from", "_k")
 
 
+def _survivors(tail: DataFrame, cands: DataFrame, limit: int) -> DataFrame:
+    """Candidates of heavy users that the limit never evicted.
+
+    An item stays while fewer than ``limit`` newer items are present. Each add
+    opens a presence interval that the key's next event closes; newer items
+    are never evicted before an older one, so this count is exact while the
+    older item is listed. For every candidate, the running count of open
+    intervals younger than its add is taken over the user's tail in event
+    order (a spillable window); a candidate whose count ever reaches
+    ``limit`` was evicted.
+    """
+    key = ["user_id", "zone_id", "species"]
+    ev = tail.withColumn("_next", F.lead("_k").over(Window.partitionBy(*key).orderBy("_k")))
+    adds = ev.where(F.col("op") == "add")
+    opens = adds.select("user_id", F.col("_k").alias("_t"), F.lit(1).alias("_d"), F.col("_k").alias("_s"))
+    closes = adds.where(F.col("_next").isNotNull()).select(
+        "user_id", F.col("_next").alias("_t"), F.lit(-1).alias("_d"), F.col("_k").alias("_s"))
+    thresholds = cands.groupBy("user_id").agg(F.array_sort(F.collect_list("_k")).alias("_thr"))
+    steps = opens.unionByName(closes).join(thresholds, "user_id")
+    running = Window.partitionBy("user_id").orderBy("_t", "_d").rowsBetween(Window.unboundedPreceding,
+                                                                            Window.currentRow)
+    counted = steps.select("user_id", *[
+        F.sum(F.when(F.col("_s") > F.get(F.col("_thr"), j), F.col("_d")).otherwise(F.lit(0))).over(running)
+        .alias(f"_c{j}") for j in range(limit)])
+    peaks = counted.groupBy("user_id").agg(F.array(*[F.max(f"_c{j}") for j in range(limit)]).alias("_peak"))
+    ranked = cands.join(thresholds, "user_id").join(peaks, "user_id", "left")
+    j = F.array_position(F.col("_thr"), F.col("_k")) - 1
+    kept = ranked.where(F.coalesce(F.get(F.col("_peak"), j.cast("int")), F.lit(0)) < limit)
+    return kept.select("user_id", F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("_k")))
+                       .cast("int").alias("position"), *ITEM_FIELDS)
+
+
 def saved_items(events: DataFrame, limit: int = LIMIT) -> DataFrame:
     """Each user's final saved list, position 1 being the newest item.
 
     A user whose relevant tail holds at most ``limit`` adds can never reach
-    the limit in it, so the list is exactly the candidates, newest first; only
-    the other users' tails are replayed.
+    the limit in it, so the list is exactly the candidates, newest first.
+    For the other users the evicted candidates are found with window
+    aggregates over the tail (see :func:`_survivors`); no Python runs.
     """
     live, cands = _live_and_candidates(events, limit)
     cutoff = cands.groupBy("user_id").agg(F.min("_k").alias("_from"))
-    tail = live.join(cutoff, "user_id").where(F.col("_k") >= F.col("_from"))
+    tail = live.join(cutoff, "user_id").where(F.col("_k") >= F.col("_from")).drop("_from")
     adds = tail.where(F.col("op") == "add").groupBy("user_id").agg(F.count(F.lit(1)).alias("_adds"))
     heavy = adds.where(F.col("_adds") > limit).select("user_id")
     light = (cands.join(heavy, "user_id", "left_anti")
              .select("user_id", F.col("_r").cast("int").alias("position"), *ITEM_FIELDS))
-    replayed = (tail.join(heavy, "user_id", "left_semi").select("user_id", "op", *ITEM_FIELDS)
-                .groupBy("user_id").applyInPandas(_replay_group, SAVED_ITEMS_SCHEMA))
-    return light.select(*OUTPUT_COLUMNS).unionByName(replayed)
+    survivors = _survivors(tail.join(heavy, "user_id", "left_semi"), cands.join(heavy, "user_id", "left_semi"), limit)
+    return light.select(*OUTPUT_COLUMNS).unionByName(survivors.select(*OUTPUT_COLUMNS))

@@ -214,3 +214,31 @@ def test_months_spanned_and_parse(spark):
 def test_haversine_null_stays_null(spark):
     df = spark.createDataFrame([(None, 1.0, 2.0, 3.0)], "a double, b double, c double, d double")
     assert df.select(haversine_km(*[F.col(c) for c in "abcd"])).first()[0] is None
+
+
+def test_saved_items_heavy_users_equal_full_replay(spark):
+    rnd = random.Random(19)
+    rows = []
+    eid = 0
+    for user, keys in ((7, 90), (8, 140), (9, 55)):
+        t = 0
+        for _ in range(700):
+            eid += 1
+            t += rnd.randint(0, 3)  # repeated added_at values tie on event_id
+            op = "remove" if rnd.random() < 0.25 else "add"
+            rows.append((eid, user, op, t, f"z{rnd.randint(0, keys)}", "n", None, None, "sp", None, None, None, None,
+                         None))
+    cols = ("event_id long, user_id long, op string, added_at long, zone_id string, zone_name string, lat double, "
+            "lon double, species string, yield double, confidence double, window_start string, window_end string, "
+            "explanation string")
+    df = spark.createDataFrame(rows, cols).withColumn("received_at", F.current_timestamp())
+    got = sorted((r.user_id, r.position, r.zone_id, r.event_id) for r in saved.saved_items(df).collect())
+    pdf = pd.DataFrame(rows, columns=[c.split()[0] for c in cols.split(", ")])
+    want = []
+    for user, g in pdf.sort_values(["added_at", "event_id"]).groupby("user_id"):
+        for i, it in enumerate(saved.replay(g.to_dict("records"))):
+            want.append((user, i + 1, it["zone_id"], it["event_id"]))
+    assert got == sorted(want)
+    unlimited = sum(len(saved.replay(g.to_dict("records"), limit=10**9))
+                    for _, g in pdf.sort_values(["added_at", "event_id"]).groupby("user_id"))
+    assert unlimited > len(want)  # the limit evicted items that a later removal could not bring back
