@@ -65,69 +65,86 @@ def catch_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def catch_count_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both count-cleaning rules for every distinct catch row."""
     return ingest.catch_count_cleaning(_catch(spark, data_dir))
 
 
 def grid_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable tow with its month and its cell on both grids."""
     return features.grid_assign(_larvae(spark, data_dir))
 
 
 def monthly_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean larvae count per rounded quarter-degree cell and UTC month."""
     return features.monthly_signal(_larvae(spark, data_dir))
 
 
 def monthly_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean catch per species row for each rounded quarter-degree cell and UTC month."""
     return features.monthly_outcome(_catch(spark, data_dir))
 
 
 def lagged_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly larvae density paired with the same cell's mean catch two months later."""
     return features.lagged_join(_larvae(spark, data_dir), _catch(spark, data_dir))
 
 
 def latest_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent lagged pair of every quarter-degree cell."""
     return features.latest_per_cell(lagged_join(spark, data_dir))
 
 
 def cell_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time mean larvae count and mean catch per floored half-degree cell."""
     return features.cell_means(_larvae(spark, data_dir), _catch(spark, data_dir))
 
 
 def cell_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half-degree training pairs: cells with both an all-time density and a mean catch."""
     return features.cell_join(_larvae(spark, data_dir), _catch(spark, data_dir))
 
 
 def cell_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells seen in both the tows and the catches, on both grids."""
     return features.cell_overlap(_larvae(spark, data_dir), _catch(spark, data_dir))
 
 
 def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest twenty months of the larvae and lag-shifted catch series."""
     return features.month_coverage(_larvae(spark, data_dir), _catch(spark, data_dir))
 
 
 def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and distinct-cell counts at each stage of both forecasting passes."""
     return features.coverage_counts(_larvae(spark, data_dir), _catch(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of the observation and forecast tables."""
     names = ["larvae_samples", "catch_records", "forecast_records"]
     return features.null_profile({n: read_table(spark, data_dir, n) for n in names})
 
 
 def species_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch records per half-degree cell and exact scientific name."""
     return features.species_counts(_catch(spark, data_dir))
 
 
 def top_species(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most recorded species per half-degree cell."""
     return features.top_species(species_counts(spark, data_dir))
 
 
 def species_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each half-degree cell's top species as one ordered list."""
     return features.species_lists(top_species(spark, data_dir))
 
 
 def peak_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two densest year-months per quarter-degree cell, with the fishing month."""
     return features.peak_months(monthly_signal(spark, data_dir))
 
 
 def seasonal_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly half-degree density relative to the cell's maximum, with the fishing month."""
     return features.seasonal_score(_larvae(spark, data_dir))

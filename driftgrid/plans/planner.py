@@ -50,6 +50,7 @@ def explode_species(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_cell_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical two-decimal cell keys of stored records; malformed keys unchanged."""
     raw = read_table(spark, data_dir, "forecast_records")
     norm, lat, lon = normalize_cell_key(F.col("region_id"))
     return raw.select("row_ord", "region_id", norm.alias("norm_region_id"), lat.alias("key_lat"), lon.alias("key_lon"))
@@ -176,6 +177,7 @@ def nearest_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date arithmetic of every trip request whose two dates parse."""
     return ins.request_dates(read_table(spark, data_dir, "trip_requests"))
 
 
@@ -184,10 +186,12 @@ def _insight_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 
 def search_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored records matching each insight request's location text."""
     return ins.search_records(*_insight_inputs(spark, data_dir))
 
 
 def species_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean confidence per insight request and species in its lagged month window."""
     return ins.species_confidence(*_insight_inputs(spark, data_dir)).select(
         "request_id", "species", "avg_confidence", "n_pairs")
 

@@ -14,20 +14,24 @@ from driftgrid.sources.tables import read_table
 
 
 def latitude_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coastal latitude band of each trip request position."""
     req = read_table(spark, data_dir, "trip_requests").where(F.col("lat").isNotNull())
     return req.select("request_id", sf.latitude_band(F.col("lat")).alias("band"))
 
 
 def interpolate_coast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coastline longitude at each trip request's latitude."""
     req = read_table(spark, data_dir, "trip_requests").where(F.col("lat").isNotNull()).select("request_id", "lat")
     return sf.with_coast_lon(req, read_table(spark, data_dir, "coast_knots")).select("request_id", "coast_lon")
 
 
 def coastal_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offshore grid points along the coast for every month."""
     return sf.coastal_grid(spark, read_table(spark, data_dir, "coast_knots"))
 
 
 def suitability_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly suitability and best species of each coastal grid point."""
     grid = coastal_grid(spark, data_dir)
     return sf.suitability_surface(grid, read_table(spark, data_dir, "species_profiles"))
 
@@ -41,6 +45,7 @@ def tile_geojson(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def location_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip request, profiled species ranked by estimated catch weight."""
     return sf.location_forecast(read_table(spark, data_dir, "trip_requests"),
                                 read_table(spark, data_dir, "species_profiles"),
                                 read_table(spark, data_dir, "coast_knots"))
