@@ -242,3 +242,29 @@ def test_saved_items_heavy_users_equal_full_replay(spark):
     unlimited = sum(len(saved.replay(g.to_dict("records"), limit=10**9))
                     for _, g in pdf.sort_values(["added_at", "event_id"]).groupby("user_id"))
     assert unlimited > len(want)  # the limit evicted items that a later removal could not bring back
+
+
+def test_request_status_categories(spark):
+    from driftgrid.operators import ingest, planner as pl
+    from driftgrid.sources import schemas
+
+    requests = spark.createDataFrame(
+        [(1, 32.5, -117.5, "2026-06-01", "2026-06-20", None, None),
+         (2, 95.0, -91.0, "2026-06-01", "2026-06-20", None, None),
+         (3, 32.5, -117.5, "2026-02-30", "2026-06-20", None, None),
+         (4, 32.5, -117.5, "2026-06-01", "2026-06-20", ["no such species"], None)],
+        "request_id long, lat double, lon double, start_date string, end_date string, "
+        "species_filter array<string>, zone_id string")
+    prepared = pl.prepare_requests(requests)
+    records = ingest.typed_forecasts(spark.createDataFrame(
+        [(10, "32.5_-117.5", 32.5, -117.5, ["Sardinops sagax"], "June", 0.5, "high", 0.9, None, None)],
+        schemas.FORECAST_RECORDS))
+    recs, tiers = pl.recommend(prepared, records)
+    status = {r.request_id: (r.status, r.tier, r.ranked) for r in pl.request_status(prepared, records, tiers, recs).collect()}
+    assert status == {1: ("ok", 1, 1), 2: ("invalid", None, 0), 3: ("invalid", None, 0), 4: ("no_candidates", None, 0)}
+    empty = ingest.typed_forecasts(spark.createDataFrame([], schemas.FORECAST_RECORDS))
+    recs0, tiers0 = pl.recommend(prepared, empty)
+    status0 = {r.request_id: r.status for r in pl.request_status(prepared, empty, tiers0, recs0).collect()}
+    assert status0 == {1: "no_data", 2: "invalid", 3: "invalid", 4: "no_data"}
+    row = recs.first()
+    assert row.confidence == 0.9 and row.yield_level == "High" and abs(row.score - (0.81 + 0.06)) < 1e-12
