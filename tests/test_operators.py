@@ -268,3 +268,29 @@ def test_request_status_categories(spark):
     assert status0 == {1: "no_data", 2: "invalid", 3: "invalid", 4: "no_data"}
     row = recs.first()
     assert row.confidence == 0.9 and row.yield_level == "High" and abs(row.score - (0.81 + 0.06)) < 1e-12
+
+
+def test_zone_plan_notices_and_empty_reasons(spark):
+    from driftgrid.operators import zones as zn
+
+    # Made-up zones: one weak forecast and one strong forecast of the same species.
+    zdf = spark.createDataFrame(
+        [("A", "Cove", "1", 33.0, -118.0, 0.5, 0.5, "s", [("Sardine", 0.3, 0.9, "2026-07-01", "2026-07-31")]),
+         ("B", "Reef", "2", 34.0, -119.0, 0.5, 0.5, "s", [("Sardine", 0.9, 0.9, "2026-07-01", "2026-07-31")])],
+        "zone_id string, name string, region string, lat double, lon double, yield double, confidence double, "
+        "summary string, species array<struct<name string, yield double, confidence double, window_start string, "
+        "window_end string>>")
+    zdf = zdf.withColumn("species", F.transform("species", lambda s: s.withField(
+        "window_start", s["window_start"].cast("date")).withField("window_end", s["window_end"].cast("date"))
+        .withField("peak_month", F.lit("July")).withField("explanation", F.lit(""))))
+    trips = spark.createDataFrame(
+        [(1, "2026-07-05", "2026-07-06", "A", None), (2, "2026-07-05", "2026-07-06", None, None),
+         (3, "2026-07-05", "2026-07-06", None, ["Anchovy"]), (4, "2026-09-05", "2026-09-06", None, [])],
+        "request_id long, start_date string, end_date string, zone_id string, species_filter array<string>")
+    t = zn.trip_windows(trips, zdf)
+    plan = zn.zone_plan(zn.window_overlap_join(t, zn.zone_forecasts_flat(zdf)))
+    rows = {(r.request_id, r.rank): r for r in plan.collect()}
+    assert rows[(1, 1)].zone_id == "A" and rows[(1, 1)].notice == "low_yield"
+    assert rows[(2, 1)].zone_id == "B" and rows[(2, 1)].notice is None and (2, 2) not in rows
+    empty = {r.request_id: r.reason for r in zn.empty_plans(t, plan).collect()}
+    assert empty == {3: "empty_filtered", 4: "empty"}
