@@ -138,7 +138,9 @@ class LanguageModel:
         n = len(texts)
         lang, score = np.full(n, UNKNOWN, dtype=object), np.zeros(n)
         known, n_langs = np.zeros(n, dtype=bool), np.zeros(n, dtype=np.int32)
-        at = [i for i, t in enumerate(texts) if t is not None and LETTER.search(t)] if self.languages else []
+        at = [i for i, t in enumerate(texts) if t is not None and LETTER.search(t)]
+        if not self.languages:
+            known[at], at = True, []
         judged = [texts.iloc[i] for i in at]
         for a, b in blocks(judged):
             share, explained = self._mixtures(judged[a:b])
@@ -163,7 +165,8 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", penalty: fl
 def identify(model: LanguageModel, text: Column) -> Column:
     """Struct of ``lang_pred``, ``score`` (its proportion), ``known`` and ``n_langs`` for each text.
 
-    ``known`` is false where even the best mixture explains the letters worse than chance does.
+    ``known`` is false where even the best mixture explains the letters worse than chance does,
+    and where there are no letters.
     """
     spark_model = model
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftgrid.llm import credentials, language, simhash
+from driftgrid.llm import bpe, chat, credentials, language, licenses, packing, passages, quality, simhash
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -42,3 +44,45 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies that it belongs to."""
     groups = simhash.group_near_duplicates(_read(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document holds too."""
+    cut = passages.remove_repeats(_read(spark, data_dir, "documents"))
+    return cut.select("doc.doc_id", "cut.*")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into sequences of at most 1,024 tokens: one row per piece."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(_read(spark, data_dir, "documents"), path)
+
+
+def encoded(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded and decoded again: token count and digests of both sides."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return bpe.round_trip(_read(spark, data_dir, "documents"), path, keep=False)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses named or noticed in every document, with their places."""
+    found = licenses.find_licenses(_read(spark, data_dir, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def read_back(formatted: DataFrame) -> DataFrame:
+    """What formatted conversations hold, read back from their text: turns, and text under the loss mask."""
+    read = formatted.select(
+        F.col("tree").alias("conv_id"), F.length("formatted").cast("long").alias("formatted_chars"),
+        chat.read_turns(F.col("formatted")).alias("turns"), F.array_join(chat.read_loss(F.col("formatted"), F.col("loss")), "").alias("trained"),
+    )
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines.cast("binary"), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"), F.sha2(F.col("trained").cast("binary"), 256).alias("loss_sha256"), "formatted_chars",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of every document, and whether it is written as its language usually is."""
+    return quality.judge(_read(spark, data_dir, "documents"))
