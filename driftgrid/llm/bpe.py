@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +21,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftgrid.llm.words import WordEncoder
+from driftgrid.llm.words import WordEncoder, id_bytes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = 1 << 62
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
+def read_ranks(file: bytes) -> dict[bytes, int]:
     """Rank, which is also the id, of every token in a file of base64 tokens and ranks."""
-    with open(path, "rb") as f:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, f))}
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, file.splitlines()))}
 
 
 def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -57,7 +57,7 @@ class BytePairCoder:
         self.words = WordEncoder(self._encode)
 
     def _encode(self, strings: list[str]) -> list[bytes]:
-        return [np.array([i for w in self.split(s) for i in merge(w.encode(), self.ranks)], dtype="<u4").tobytes() for s in strings]
+        return [id_bytes([i for w in self.split(s) for i in merge(w.encode(), self.ranks)]) for s in strings]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -67,12 +67,19 @@ class BytePairCoder:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
+@lru_cache(maxsize=1)
+def _coder(file: bytes, pattern: str) -> BytePairCoder:
+    """One coder for all tasks of a Python worker, which so merges each word once."""
+    return BytePairCoder(read_ranks(file), pattern)
+
+
 def round_trip(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, keep: bool = True) -> DataFrame:
     """``doc_id``, ``n_tokens``, digests of the ids and of the decoded bytes, and both themselves if ``keep``."""
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    with open(ranks_path, "rb") as f:
+        ranks = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = BytePairCoder(ranks.value, pattern)
+        coder = _coder(ranks, pattern)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)

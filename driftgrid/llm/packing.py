@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftgrid.llm.words import WordEncoder
+from driftgrid.llm.words import WordEncoder, id_bytes
 from driftgrid.session import checkpointed
 
 CAPACITY = 1024
@@ -106,15 +107,20 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> list[Placement
     return sorted(out)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, which so learns each word once."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    return WordEncoder(lambda words: [id_bytes(e.ids) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+
 def _piece_task(tokenizer_json: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        encoder = WordEncoder(lambda words: [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch(words, add_special_tokens=False)])
-        end = np.array([END_ID], dtype="<u4").tobytes()
+        encoder, end = _encoder(tokenizer_json), id_bytes([END_ID])
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.texts([t or "" for t in batch.column(1).to_pylist()]), strict=True):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Callable, Iterator
 
 #: Words remembered by one Python worker (some 200 bytes each).
@@ -9,6 +10,11 @@ REMEMBERED = 1_000_000
 GROUP_CHARS = 1 << 20
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Encodes a text word by word, each distinct word once.
 
@@ -31,14 +37,13 @@ class WordEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         split = [t.split(" ") for t in texts]
-        missing: set[str] = set()
-        for parts in split:
-            missing.update(set(parts[1:]).difference(self.known))
-        self._learn(missing)
-        heads = self.encode([parts[0] for parts in split])
+        heads = self.encode([parts.pop(0) for parts in split])
+        used = set().union(*split)
+        self._learn(used.difference(self.known))
+        ids = {w: self.known[w] for w in used}
         for text, head, parts in zip(texts, heads, split, strict=True):
-            ids = [self.known[p] for p in parts[1:]]
-            yield self.encode([text])[0] if None in ids else head + b"".join(ids)
+            found = [ids[p] for p in parts]
+            yield self.encode([text])[0] if None in found else head + b"".join(found)
 
     def texts(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text, in order."""
