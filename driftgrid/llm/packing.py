@@ -121,9 +121,9 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
 def _piece_task(tokenizer_json: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _encoder(tokenizer_json), id_bytes([END_ID])
-        for batch in batches:
+        for part in (batch.slice(at, 1000) for batch in batches for at in range(0, batch.num_rows, 1000)):
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.texts([t or "" for t in batch.column(1).to_pylist()]), strict=True):
+            for doc_id, ids in zip(part.column(0).to_pylist(), encoder.texts([t or "" for t in part.column(1).to_pylist()]), strict=True):
                 ids += end
                 n = len(ids) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]

@@ -5,8 +5,8 @@ from __future__ import annotations
 import struct
 from collections.abc import Callable, Iterator
 
-#: Words remembered by one Python worker (some 200 bytes each).
-REMEMBERED = 1_000_000
+#: Words that a Python worker remembers, twice over: the recent ones and those before (some 200 bytes each).
+REMEMBERED = 200_000
 GROUP_CHARS = 1 << 20
 
 
@@ -26,21 +26,39 @@ class WordEncoder:
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self.encode = encode
-        self.known: dict[str, bytes | None] = {}
+        self.marks = dict(zip(",.", encode([",", "."]), strict=True))
+        self.recent: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
-    def _learn(self, words: set[str]) -> None:
-        new = [w for w in words if w and not w[0].isspace()]
-        self.known.update(zip(new, self.encode([f" {w}" for w in new]), strict=True))
-        self.known.update((w, None) for w in words if w not in self.known)
+    def _learn(self, words: set[str]) -> dict[str, bytes | None]:
+        """Ids of new words. A comma or full stop after a letter is a token of its own, so the stem will do."""
+        apart = {w for w in words if w[-1:] in self.marks and w[-2:-1].isalpha()}
+        stems = {w[:-1] for w in apart}
+        plain = words - apart
+        known = {w: self.recent.get(w) or self.older.get(w) for w in stems - plain}
+        new = [w for w in plain.union(w for w, ids in known.items() if not ids) if w and not w[0].isspace()]
+        known.update(zip(new, self.encode([f" {w}" for w in new]), strict=True))
+        found = {w: known.get(w) for w in plain}
+        for w in apart:
+            stem = known.get(w[:-1])
+            found[w] = stem and stem + self.marks[w[-1]]
+        return found
+
+    def _look_up(self, words: set[str]) -> dict[str, bytes | None]:
+        """Ids of distinct words; none for those that cannot stand alone."""
+        missing = words.difference(self.recent)
+        found = {w: self.recent[w] for w in words.difference(missing)}
+        new = missing.difference(self.older)
+        more = {w: self.older[w] for w in missing.difference(new)} | self._learn(new)
+        self.recent.update(more)
+        if len(self.recent) > REMEMBERED:
+            self.older, self.recent = self.recent, {}
+        return found | more
 
     def _group(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         split = [t.split(" ") for t in texts]
         heads = self.encode([parts.pop(0) for parts in split])
-        used = set().union(*split)
-        self._learn(used.difference(self.known))
-        ids = {w: self.known[w] for w in used}
+        ids = self._look_up(set().union(*split))
         for text, head, parts in zip(texts, heads, split, strict=True):
             found = [ids[p] for p in parts]
             yield self.encode([text])[0] if None in found else head + b"".join(found)
