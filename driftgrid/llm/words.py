@@ -6,7 +6,7 @@ import struct
 from collections.abc import Callable, Iterator
 
 #: Words that a Python worker remembers, twice over: the recent ones and those before (some 200 bytes each).
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 GROUP_CHARS = 1 << 20
 
 
