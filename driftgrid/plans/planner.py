@@ -22,7 +22,7 @@ from driftgrid.sources.tables import read_parquet_or_empty, read_table, table_pa
 def load_forecast_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Typed forecast records from ``path`` and a one-row count of skipped records.
 
-    A missing or unreadable source gives no rows rather than a failure.
+    A missing source gives no rows; a damaged one fails, since part of the records would go unnoticed.
     """
     raw = read_parquet_or_empty(spark, path, schemas.FORECAST_RECORDS)
     skipped = raw.agg(F.count_if(F.col("lat").isNull() | F.col("lon").isNull()).alias("skipped"),

@@ -19,15 +19,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def is_missing(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Parquet at ``path``; a missing path gives no rows, and corrupt or vanished
-    files are skipped rather than failing the job."""
+    """Parquet at ``path``; a missing path gives no rows.
+
+    A damaged file fails the job that reads it: a smaller table would go unnoticed.
+    """
     try:
-        return (spark.read.schema(schema)
-                .option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
-                .parquet(path))
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if is_missing(e):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def read_catch_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -46,17 +52,20 @@ _FORECAST_JSON = StructType([
 
 
 def read_forecast_json(spark: SparkSession, path: str) -> DataFrame:
-    """Forecast records stored as a JSON array or JSON Lines.
+    """Forecast records stored as a JSON array or as JSON Lines, in one file or a folder.
 
     ``species`` may be stored as a list or as a single name; both become a
-    list. A missing or unreadable file gives no rows.
+    list. A missing path gives no rows; a damaged record fails the job that
+    reads it, so that the records are read whole or not at all.
     """
     try:
-        raw = (spark.read.schema(_FORECAST_JSON).option("multiLine", "true")
-               .option("mode", "DROPMALFORMED").option("ignoreMissingFiles", "true")
-               .option("ignoreCorruptFiles", "true").json(path))
-    except AnalysisException:
-        return spark.createDataFrame([], schemas.FORECAST_RECORDS)
+        first = spark.read.text(path).where(F.trim("value") != "").select(F.ltrim("value").alias("value")).first()
+    except AnalysisException as e:
+        if is_missing(e):
+            return spark.createDataFrame([], schemas.FORECAST_RECORDS)
+        raise
+    is_array = first is not None and first["value"].startswith("[")
+    raw = spark.read.schema(_FORECAST_JSON).option("multiLine", str(is_array).lower()).option("mode", "FAILFAST").json(path)
     sp = F.col("species")
     as_list = (F.when(sp.isNull(), F.lit(None).cast(ArrayType(StringType())))
                .when(F.ltrim(sp).startswith("["), F.from_json(sp, ArrayType(StringType())))

@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
@@ -54,11 +55,14 @@ class MonthlySeriesStore:
         self.spark, self.root, self.grid = spark, root.rstrip("/"), grid
 
     def _head(self) -> tuple[int, dict]:
+        """Newest version and its folders; only a manifest that is not there counts as an empty store."""
         try:
             m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/manifest")
-            row = m.orderBy(F.desc("version")).first()
-        except Exception:
-            row = None
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0, {}
+        row = m.orderBy(F.desc("version")).first()
         if row is None:
             return 0, {}
         return row["version"], json.loads(row["months"])

@@ -25,7 +25,7 @@ def _hav(a, b, c, d):
 
 
 def test_grid_keys(spark):
-    df = spark.createDataFrame([(32.7866, -117.26145), (-0.1, 0.1), (0.125, -117.125)], "lat double, lon double")
+    df = spark.createDataFrame([(32.79, -117.3), (-0.1, 0.1), (0.125, -117.125)], "lat double, lon double")
     rows = df.select(cell_key(grid_round(F.col("lat")), grid_round(F.col("lon"))).alias("a"),
                      cell_key(grid_floor(F.col("lat")), grid_floor(F.col("lon"))).alias("b")).collect()
     assert rows[0]["a"] == "32.75_-117.25" and rows[0]["b"] == "32.5_-117.5"
