@@ -56,4 +56,4 @@ def chunk_ends(text: str) -> list[int]:
 def digests(text: str, ends: list[int]) -> list[int]:
     """A 64-bit digest of each chunk."""
     digest = xxhash.xxh3_64_intdigest
-    return [digest(text[a:b].encode()) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+    return [digest(text[a:b].encode()) for a, b in zip([0, *ends[:-1]], ends, strict=False)]
