@@ -14,7 +14,6 @@ end token only. Rows are packed one by one, repeated ones too.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftgrid.llm.bpe import PATTERN, read_ranks
 from driftgrid.llm.words import WordEncoder, id_bytes
 from driftgrid.session import checkpointed
 
@@ -108,19 +108,17 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> list[Placement
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> WordEncoder:
+def _encoder(ranks_file: bytes) -> WordEncoder:
     """One encoder for all tasks of a Python worker, which so learns each word once."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    import tiktoken
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    return WordEncoder(lambda words: [id_bytes(e.ids) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    coder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(ranks_file), special_tokens={})
+    return WordEncoder(lambda words: [id_bytes(coder.encode_ordinary(w)) for w in words])
 
 
-def _piece_task(tokenizer_json: str, capacity: int):
+def _piece_task(ranks_file: bytes, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(tokenizer_json), id_bytes([END_ID])
+        encoder, end = _encoder(ranks_file), id_bytes([END_ID])
         for part in (batch.slice(at, 1000) for batch in batches for at in range(0, batch.num_rows, 1000)):
             rows = []
             for doc_id, ids in zip(part.column(0).to_pylist(), encoder.texts([t or "" for t in part.column(1).to_pylist()]), strict=True):
@@ -133,12 +131,13 @@ def _piece_task(tokenizer_json: str, capacity: int):
     return run
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Each document's ids and an end token, cut into pieces of ``capacity`` if there are more.
 
-    The first piece of a cut document takes what the full ones leave.
+    The first piece of a cut document takes what the full ones leave. The vocabulary
+    is a file of byte-pair ranks, which are the ids.
     """
-    with open(tokenizer_path, encoding="utf-8") as f:
+    with open(ranks_path, "rb") as f:
         task = _piece_task(f.read(), capacity)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(task, PIECES)
 
@@ -172,6 +171,6 @@ def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return placed.select(*pieces.columns, "place.*")
 
 
-def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+def pack(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Every piece of every document with its sequence and its place there."""
-    return place(checkpointed(token_pieces(docs, tokenizer_path, capacity)), capacity)
+    return place(checkpointed(token_pieces(docs, ranks_path, capacity)), capacity)

@@ -101,8 +101,8 @@ def test_byte_pairs_equal_the_reference_coder(tokenizer_dir):
 def test_pieces_hold_the_tokenizers_ids(spark, tokenizer_dir):
     from tokenizers import Tokenizer
 
-    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
-    plain = Tokenizer.from_file(path)
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
+    plain = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
     texts = [None, *_odd_texts()[:60], "many words " * 900]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("part", F.lit("clash"))
     rows = packing.pack(df, path, capacity=64).toPandas().sort_values(["doc_id", "piece"])
