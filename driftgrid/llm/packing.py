@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftgrid.llm.bpe import PATTERN, read_ranks
-from driftgrid.llm.words import WordEncoder, id_bytes
+from driftgrid.llm.words import id_bytes
 from driftgrid.session import checkpointed
 
 CAPACITY = 1024
@@ -108,21 +108,20 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> list[Placement
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks_file: bytes) -> WordEncoder:
-    """One encoder for all tasks of a Python worker, which so learns each word once."""
+def _coder(ranks_file: bytes):
+    """One coder for all tasks of a Python worker."""
     import tiktoken
 
-    coder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(ranks_file), special_tokens={})
-    return WordEncoder(lambda words: [id_bytes(coder.encode_ordinary(w)) for w in words])
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(ranks_file), special_tokens={})
 
 
 def _piece_task(ranks_file: bytes, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(ranks_file), id_bytes([END_ID])
+        coder = _coder(ranks_file)
         for part in (batch.slice(at, 1000) for batch in batches for at in range(0, batch.num_rows, 1000)):
             rows = []
-            for doc_id, ids in zip(part.column(0).to_pylist(), encoder.texts([t or "" for t in part.column(1).to_pylist()]), strict=True):
-                ids += end
+            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                ids = id_bytes([*coder.encode_ordinary(text or ""), END_ID])
                 n = len(ids) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
                 rows += [(doc_id, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
