@@ -137,6 +137,6 @@ def test_zone_plan_window_edges(spark, out_dir):
     t = zn.trip_windows(trips, zdf)
     pairs = {(r.request_id, r.pos) for r in zn.window_overlap_join(t, zn.zone_forecasts_flat(zdf)).collect()}
     assert (1, 0) in pairs and (2, 1) in pairs and (2, 0) not in pairs
-    plan = zn.zone_plan(zn.window_overlap_join(t, zn.zone_forecasts_flat(zdf))).where("request_id = 1").collect()
+    plan = zn.zone_plan(t, zn.zone_forecasts_flat(zdf)).where("request_id = 1").collect()
     assert [r.species for r in sorted(plan, key=lambda r: r.rank)] == ["Anchovy", "Sardine"]
     assert all(r.notice is None for r in plan)

@@ -288,7 +288,7 @@ def test_zone_plan_notices_and_empty_reasons(spark):
          (3, "2026-07-05", "2026-07-06", None, ["Anchovy"]), (4, "2026-09-05", "2026-09-06", None, [])],
         "request_id long, start_date string, end_date string, zone_id string, species_filter array<string>")
     t = zn.trip_windows(trips, zdf)
-    plan = zn.zone_plan(zn.window_overlap_join(t, zn.zone_forecasts_flat(zdf)))
+    plan = zn.zone_plan(t, zn.zone_forecasts_flat(zdf))
     rows = {(r.request_id, r.rank): r for r in plan.collect()}
     assert rows[(1, 1)].zone_id == "A" and rows[(1, 1)].notice == "low_yield"
     assert rows[(2, 1)].zone_id == "B" and rows[(2, 1)].notice is None and (2, 2) not in rows
