@@ -17,40 +17,31 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to this many values the exact median is one aggregate; beyond it the
-# median is found inside a narrow approximate-quantile bracket.
-EXACT_MEDIAN_DIRECT_LIMIT = 2_000_000
+from driftgrid.session import checkpointed
 
 
-def exact_median(df: DataFrame, col: str, direct_limit: int = EXACT_MEDIAN_DIRECT_LIMIT) -> Column:
+def exact_median(df: DataFrame, col: str) -> Column:
     """Exact median of ``col`` (mean of the two middle values for an even count).
 
-    Small inputs use Spark's exact ``median``. Large inputs first take
-    approximate quantiles at 0.5 ± 0.002 (rank error at most 0.0001·N), count
-    the values below the bracket, and rank only the distinct values inside it,
-    so no task ever holds more than a thin slice of the data.
+    Distinct values and their counts are dealt out in ranges. The ranges' totals
+    say which of them holds the middle, and only that range is ranked.
     """
     v = F.col(col)
-    vals = df.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan(F.col("v")))
-    n = vals.count()
-    if n == 0:
+    counts = df.select(v.alias("v")).where(v.isNotNull() & ~F.isnan(v)).groupBy("v").agg(F.count("*").alias("n"))
+    ranged = checkpointed(counts.repartitionByRange("v").withColumn("part", F.spark_partition_id()))
+    sizes = ranged.groupBy("part").agg(F.sum("n").alias("n"), F.min("v").alias("least")).orderBy("least").collect()
+    total = sum(r["n"] for r in sizes)
+    if not total:
         return F.lit(None).cast("double")
-    if n <= direct_limit:
-        return F.lit(vals.agg(F.median("v")).first()[0])
-    k1, k2 = (n - 1) // 2, n // 2
-    lo, hi = vals.agg(F.percentile_approx("v", [0.498, 0.502], 10000)).first()[0]
-    below = vals.where(F.col("v") < lo).count()
-    inside = vals.where((F.col("v") >= lo) & (F.col("v") <= hi)).groupBy("v").count()
-    total_inside = inside.agg(F.sum("count")).first()[0] or 0
-    if not (below <= k1 and below + total_inside > k2):
-        below, inside = 0, vals.groupBy("v").count()
-    w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("upto", F.sum("count").over(w) + F.lit(below))
-    picks = ranked.where((F.col("upto") > F.lit(k1)) & (F.col("upto") - F.col("count") <= F.lit(k2)))
-    values = [r["v"] for r in picks.orderBy("v").collect()]
-    a = values[0]
-    b = values[-1] if len(values) > 1 else values[0]
-    return F.lit((a + b) / 2.0)
+    upto = Window.partitionBy("part").orderBy("v")
+    middle, before = {}, 0
+    for r in sizes:
+        for k in {(total - 1) // 2, total // 2}:
+            if before <= k < before + r["n"]:
+                ranked = ranged.where(F.col("part") == r["part"]).withColumn("upto", F.sum("n").over(upto))
+                middle[k] = ranked.where(F.col("upto") > k - before).agg(F.min("v")).first()[0]
+        before += r["n"]
+    return F.lit((middle[(total - 1) // 2] + middle[total // 2]) / 2.0)
 
 
 def median_label(pairs: DataFrame, col: str = "catch_avg") -> DataFrame:
@@ -72,16 +63,23 @@ class ForestScorer:
     """Random forest on one feature; adds ``probability``, the class-1 probability.
 
     With no positive label every probability is 0, and with only positive
-    labels every probability is 1. The seed is fixed so runs repeat exactly.
+    labels every probability is 1. The forest draws its samples partition by
+    partition, so training rows are dealt to a fixed number of partitions and
+    sorted there: with one seed, runs repeat exactly on any cluster.
     """
 
     def __init__(self, feature: str = "larvae_density", label: str = "high_catch", seed: int = 17,
-                 num_trees: int = 100, max_depth: int = 12, max_bins: int = 256):
-        self.feature, self.label = feature, label
+                 num_trees: int = 100, max_depth: int = 12, max_bins: int = 256, partitions: int = 32):
+        self.feature, self.label, self.partitions = feature, label, partitions
         self.params = dict(seed=seed, numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins)
 
     def fit(self, train: DataFrame) -> PipelineModel:
-        data = train.select(self.feature, F.col(self.label).cast("double").alias("label_value"))
+        # Sums of doubles differ in their last digits with the order of addition: rows are dealt by their
+        # other columns, which also spreads a common density, and the density is rounded.
+        exact = [c for c, kind in train.dtypes if kind not in ("double", "float")]
+        data = (train.repartition(self.partitions, *exact)
+                .select(F.round(self.feature, 9).alias(self.feature), F.col(self.label).cast("double").alias("label_value"))
+                .sortWithinPartitions(self.feature, "label_value"))
         assembler = VectorAssembler(inputCols=[self.feature], outputCol="features_vec")
         forest = RandomForestClassifier(featuresCol="features_vec", labelCol="label_value",
                                         probabilityCol="probability_vec", rawPredictionCol="raw_vec",

@@ -16,22 +16,16 @@ found with distributed aggregates before any per-user replay:
   replaying just those from an empty list gives exactly the final list.
 
 Users whose tail can reach the limit are resolved with window aggregates that
-find which candidates the limit evicted; ``replay`` states the rules as a plain
-fold and serves the stream, which keeps one list per user in its state.
+find which candidates the limit evicted.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType)
 
-# The stream's per-user fold calls ``replay`` in Python workers; ship this
-# module's code with the task so workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from driftgrid.session import checkpointed
 
 LIMIT = 50
 ITEM_FIELDS = ["zone_id", "species", "zone_name", "lat", "lon", "yield", "confidence", "window_start",
@@ -48,22 +42,6 @@ SAVED_ITEMS_SCHEMA = StructType([
 OUTPUT_COLUMNS = SAVED_ITEMS_SCHEMA.fieldNames()
 
 
-def replay(events: list[dict], start: list[dict] | None = None, limit: int = LIMIT) -> list[dict]:
-    """Apply events (already in order) to a list of items, newest first."""
-    items = list(start or [])
-    for e in events:
-        op = e["op"]
-        if op == "clear":
-            items = []
-            continue
-        key = (e["zone_id"], e["species"])
-        items = [i for i in items if (i["zone_id"], i["species"]) != key]
-        if op == "add":
-            items.insert(0, {f: e[f] for f in ITEM_FIELDS})
-            del items[limit:]
-    return items
-
-
 def order_key(df: DataFrame) -> DataFrame:
     return df.withColumn("_k", F.struct("added_at", "event_id"))
 
@@ -87,13 +65,6 @@ def _live_and_candidates(events: DataFrame, limit: int) -> tuple[DataFrame, Data
     return live, cands
 
 
-def relevant_tail(events: DataFrame, limit: int = LIMIT) -> DataFrame:
-    """Each user's events from the ``limit``-th newest candidate's add onwards."""
-    live, cands = _live_and_candidates(events, limit)
-    cutoff = cands.groupBy("user_id").agg(F.min("_k").alias("_from"))
-    return live.join(cutoff, "user_id").where(F.col("_k") >= F.col("_from")).drop("_from", "_k")
-
-
 def _survivors(tail: DataFrame, cands: DataFrame, limit: int) -> DataFrame:
     """Candidates of heavy users that the limit never evicted.
 
@@ -134,7 +105,7 @@ def saved_items(events: DataFrame, limit: int = LIMIT) -> DataFrame:
     For the other users the evicted candidates are found with window
     aggregates over the tail (see :func:`_survivors`); no Python runs.
     """
-    live, cands = _live_and_candidates(events, limit)
+    live, cands = map(checkpointed, _live_and_candidates(events, limit))
     cutoff = cands.groupBy("user_id").agg(F.min("_k").alias("_from"))
     tail = live.join(cutoff, "user_id").where(F.col("_k") >= F.col("_from")).drop("_from")
     adds = tail.where(F.col("op") == "add").groupBy("user_id").agg(F.count(F.lit(1)).alias("_adds"))

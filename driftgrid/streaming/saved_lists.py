@@ -1,134 +1,65 @@
 """Saved trip lists kept current from a stream of list events.
 
-Events may arrive late (up to ``max_lateness``) and twice. Each user's state
-holds the list as of a *horizon* plus the events after it; a batch adds its
-events, re-applies the pending ones in ``(added_at, event_id)`` order on top
-of the horizon list, and then moves the horizon up to ``max_lateness`` behind
-the newest arrival, folding the events it passes into the horizon list. A
-late event therefore lands where it belongs, a repeated ``event_id`` counts
-once, and state stays bounded by one lateness window per user.
-
-Changed lists are appended to the saved-items table under their batch id;
-the table's current content is each user's list from its newest batch.
+Events may arrive in any order, however late, and repeatedly. Each batch adds
+its events to the stored history and works out anew the lists of the users it
+touches, by the same rules as the batch job. A late event therefore lands where
+it belongs, and an ``event_id`` that arrives again changes nothing.
+
+A user's history before the last clear can never matter again, whatever arrives
+later, but it is kept: the history is the record that lists are rebuilt from.
+
+Lists and history are stored under the id of their batch, so a batch that is
+run again after a stop replaces what it had written. The table's current content
+is each user's list from its newest batch.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from driftgrid.operators.saved import ITEM_FIELDS, LIMIT, SAVED_ITEMS_SCHEMA, replay
-
-# The per-user fold runs in Python workers; ship this module's code with the
-# task so workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-MAX_LATENESS_MS = 21 * 24 * 3600 * 1000
-STATE_SCHEMA = StructType([
-    StructField("base", StringType()), StructField("horizon", LongType()),
-    StructField("pending", StringType()), StructField("newest", LongType()),
-])
-EVENT_FIELDS = ["event_id", "op", "added_at", *[f for f in ITEM_FIELDS if f not in ("added_at", "event_id")]]
-
-
-def _clean(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and v != v:
-        return None
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _key(e: dict) -> tuple:
-    return (e["added_at"], e["event_id"])
-
-
-def update_user(user_id: int, events: list[dict], received_ms: list[int], state: tuple | None,
-                max_lateness_ms: int = MAX_LATENESS_MS, limit: int = LIMIT) -> tuple[list[dict], tuple]:
-    """New list and state of one user after a batch of events."""
-    if state is None:
-        base, horizon, pending, newest = [], None, [], None
-    else:
-        base = json.loads(state[0]) if state[0] else []
-        horizon, newest = state[1], state[3]
-        pending = json.loads(state[2]) if state[2] else []
-    seen = {e["event_id"] for e in pending}
-    for e in events:
-        if e["event_id"] not in seen:
-            pending.append(e)
-            seen.add(e["event_id"])
-    newest = max([r for r in received_ms if r is not None] + ([newest] if newest is not None else []), default=None)
-    pending.sort(key=_key)
-    if newest is not None:
-        new_horizon = newest - max_lateness_ms
-        if horizon is None or new_horizon > horizon:
-            done = [e for e in pending if e["added_at"] <= new_horizon]
-            pending = [e for e in pending if e["added_at"] > new_horizon]
-            base = replay(done, base, limit)
-            horizon = new_horizon
-    current = replay(pending, base, limit)
-    return current, (json.dumps(base), horizon, json.dumps(pending), newest)
-
-
-OUTPUT_SCHEMA = StructType(SAVED_ITEMS_SCHEMA.fields)
-
-
-def _update_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    user_id = int(key[0])
-    events, received = [], []
-    for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            events.append({f: _clean(rec.get(f)) for f in EVENT_FIELDS})
-            received.append(_clean(rec.get("received_ms")))
-    prior = state.get if state.exists else None
-    items, new_state = update_user(user_id, events, received, prior)
-    state.update(new_state)
-    # Position 0 with empty fields marks a list that became empty.
-    rows = [{"user_id": user_id, "position": i + 1, **it} for i, it in enumerate(items)] or \
-        [{"user_id": user_id, "position": 0}]
-    yield pd.DataFrame(rows, columns=OUTPUT_SCHEMA.fieldNames())
-
-
-def saved_list_updates(events: DataFrame) -> DataFrame:
-    """Streaming frame of changed user lists from a streaming frame of raw events."""
-    prepared = events.withColumn("received_ms", F.unix_millis(F.col("received_at"))).select(
-        "user_id", "received_ms", *EVENT_FIELDS)
-    return prepared.groupBy("user_id").applyInPandasWithState(
-        _update_group, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def write_batch(table_dir: str):
-    """A ``foreachBatch`` sink that writes each batch under its own id (rerun-safe)."""
-    def sink(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id:012d}")
-    return sink
+from driftgrid.operators.saved import ITEM_FIELDS, OUTPUT_COLUMNS, SAVED_ITEMS_SCHEMA, saved_items
+
+_ITEMS = [f for f in SAVED_ITEMS_SCHEMA.fields if f.name in ITEM_FIELDS]
+HISTORY_SCHEMA = StructType([StructField("user_id", LongType()), StructField("op", StringType()), *_ITEMS])
+BATCH_ID = StructField("batch_id", LongType())
+
+
+def update_lists(table_dir: str, history_dir: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores a batch of events and the lists that it changes."""
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark, part = batch.sparkSession, f"batch_id={batch_id:012d}"
+        batch.select(*HISTORY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{history_dir}/{part}")
+        touched = spark.read.schema(HISTORY_SCHEMA).parquet(f"{history_dir}/{part}").select("user_id").distinct()
+        history = spark.read.schema(StructType([*HISTORY_SCHEMA.fields, BATCH_ID])).parquet(history_dir)
+        lists = saved_items(history.drop("batch_id").join(touched, "user_id", "left_semi"))
+        # A row at position 0 marks the user's newest batch, also where the list became empty.
+        marks = touched.withColumn("position", F.lit(0))
+        lists.unionByName(marks, allowMissingColumns=True).write.mode("overwrite").parquet(f"{table_dir}/{part}")
+
+    return update
 
 
 def current_lists(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each user's newest list from the saved-items table (empty lists omitted)."""
-    schema = StructType(OUTPUT_SCHEMA.fields + [StructField("batch_id", LongType())])
-    rows = spark.read.schema(schema).parquet(table_dir)
-    newest = rows.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return (rows.join(newest, ["user_id", "batch_id"]).where(F.col("position") >= 1)
-            .select(*OUTPUT_SCHEMA.fieldNames()))
+    rows = spark.read.schema(StructType([*SAVED_ITEMS_SCHEMA.fields, BATCH_ID])).parquet(table_dir)
+    newest = rows.where("position = 0").groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.where("position >= 1").join(newest, ["user_id", "batch_id"]).select(*OUTPUT_COLUMNS)
 
 
 def stream_saved_lists(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
                        schema: StructType, files_per_trigger: int = 1) -> None:
-    """Run the saved-list stream over event files in ``source_dir`` until drained."""
+    """Run the saved-list stream over event files in ``source_dir`` until drained.
+
+    Progress and the users' history are kept under ``checkpoint``.
+    """
     events = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(source_dir))
-    query = (saved_list_updates(events).writeStream.outputMode("append")
-             .option("checkpointLocation", checkpoint).foreachBatch(write_batch(table_dir))
+    query = (events.writeStream.option("checkpointLocation", f"{checkpoint}/progress")
+             .foreachBatch(update_lists(table_dir, f"{checkpoint}/history"))
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from driftgrid.operators import model
 from driftgrid.plans import forecast, observations, planner, streams, surface
+from driftgrid.sources import schemas
 from driftgrid.sources.tables import read_table
 
 
@@ -86,6 +87,19 @@ def test_saved_items_stream_equals_batch(spark, small_dir, out_dir):
     assert _same_rows(lists, batch, ["user_id", "position", "zone_id", "species", "event_id", "added_at"])
 
 
+def test_saved_lists_take_events_of_any_age(spark, out_dir):
+    # Made-up events, one arriving file a line: a clear of day 50 arrives after the add of day 100, the first add twice.
+    arrivals = [[(1, "add", 40, "a"), (2, "add", 100, "b")], [(1, "add", 40, "a"), (3, "clear", 50, None)], [(4, "add", 45, "c"), (5, "add", 60, "d")]]
+    day = 24 * 3600 * 1000
+    for rows in arrivals:
+        events = spark.createDataFrame([(i, 7, op, d * day, zone) for i, op, d, zone in rows], "event_id long, user_id long, op string, added_at long, zone_id string")
+        missing = [f for f in schemas.SAVED_ITEM_EVENTS.fields if f.name not in events.columns]
+        events = events.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
+        events.coalesce(1).write.mode("append").parquet(f"{out_dir}/arrivals")
+    lists = streams.saved_items_stream(spark, f"{out_dir}/arrivals", out_dir)
+    assert [(r.position, r.zone_id) for r in lists.orderBy("position").collect()] == [(1, "b"), (2, "d")]
+
+
 def test_request_status_agrees_with_rankings(spark, small_dir, out_dir):
     recs = planner.recommendations(spark, small_dir, out_dir)
     status = spark.read.parquet(f"{out_dir}/status")
@@ -140,3 +154,15 @@ def test_zone_plan_window_edges(spark, out_dir):
     plan = zn.zone_plan(t, zn.zone_forecasts_flat(zdf)).where("request_id = 1").collect()
     assert [r.species for r in sorted(plan, key=lambda r: r.rank)] == ["Anchovy", "Sardine"]
     assert all(r.notice is None for r in plan)
+
+
+def test_forest_does_not_depend_on_partitions(spark, small_dir):
+    scorer = model.ForestScorer(num_trees=20)
+    before, runs = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for parts in ("4", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            runs.append(sorted((r.region_id, r.probability) for r in forecast.score_probability(spark, small_dir, scorer).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert runs[0] == runs[1]
