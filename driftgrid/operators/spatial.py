@@ -5,7 +5,8 @@ cubes whose side is the radius. A chord is never longer than its arc, so any
 pair within the radius lies in the same or a neighbouring cube, at the poles
 and across the date line alike. The probe side is copied to its 27
 neighbouring cubes, the sides are equi-joined on the cube, and the exact
-haversine test finishes the job.
+haversine test finishes the job. A coast fills few such cubes, so crowded
+ones are split over many tasks by their share of all pairs.
 
 Nearest neighbour: if any target lies within radius r of a query, so does the
 nearest one. Queries are answered at a ladder of growing radii; only queries
@@ -52,6 +53,29 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+# Aim for so many pieces of work per task, so that hashing deals them out evenly.
+PIECES_PER_TASK = 16
+
+
+def _spread(queries: DataFrame, targets: DataFrame, cell: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``piece``, to be joined on ``cell`` and ``piece``.
+
+    The queries of a cell are dealt over as many pieces as its share of all pairs
+    asks for, and each piece gets its own copy of the cell's targets. There are
+    never more pieces than queries, so the copies stay well below the pairs.
+    """
+    pieces = PIECES_PER_TASK * _fan_out_partitions(queries)
+    sizes = [side.groupBy(*cell).agg(F.count("*").cast("double").alias(n)) for side, n in ((queries, "_nq"), (targets, "_nt"))]
+    work = checkpointed(sizes[0].join(sizes[1], cell).withColumn("_pairs", F.col("_nq") * F.col("_nt")))
+    total = work.agg(F.sum("_pairs")).first()[0] or 1.0
+    ways = F.least("_nq", F.ceil(F.col("_pairs") * F.lit(pieces / total))).cast("int")
+    ways = work.select(*cell, ways.alias("_ways"))
+    q = queries.join(ways, cell).withColumn("piece", F.pmod(F.xxhash64("q_lat", "q_lon"), "_ways").cast("int")).drop("_ways")
+    t = targets.join(ways, cell).withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))).drop("_ways")
+    parts = _fan_out_partitions(queries)
+    return q.repartition(parts, *cell, "piece"), t.repartition(parts, *cell, "piece")
+
+
 def radius_pairs(queries: DataFrame, targets: DataFrame, max_km: float, broadcast_targets: bool = False) -> DataFrame:
     """All (query, target) pairs within ``max_km`` great-circle distance, boundary included.
 
@@ -61,12 +85,11 @@ def radius_pairs(queries: DataFrame, targets: DataFrame, max_km: float, broadcas
     not shuffled, so all pairs of a query are produced inside one task.
     """
     side = max_km * (1.0 + 1e-9) + 1e-6
-    parts = _fan_out_partitions(queries)
     tx, ty, tz = earth_xyz(F.col("t_lat"), F.col("t_lon"))
     t = targets.withColumns({"cx": _cube(tx, side), "cy": _cube(ty, side), "cz": _cube(tz, side)})
     if broadcast_targets:
         t = F.broadcast(t)
-        queries = queries.repartition(parts, F.xxhash64("q_lat", "q_lon"))
+        queries = queries.repartition(_fan_out_partitions(queries), F.xxhash64("q_lat", "q_lon"))
     qx, qy, qz = earth_xyz(F.col("q_lat"), F.col("q_lon"))
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
                         for a, b, c in _OFFSETS_3D])
@@ -75,11 +98,12 @@ def radius_pairs(queries: DataFrame, targets: DataFrame, max_km: float, broadcas
          .withColumns({"cx": F.col("_qx") + F.col("_o.a"), "cy": F.col("_qy") + F.col("_o.b"),
                        "cz": F.col("_qz") + F.col("_o.c")})
          .drop("_qx", "_qy", "_qz", "_o"))
+    keys = ["cx", "cy", "cz"]
     if not broadcast_targets:
-        q = q.repartition(parts, "cx", "cy", "cz")
-        t = t.repartition(parts, "cx", "cy", "cz")
+        q, t = _spread(q, t, keys)
+        keys = [*keys, "piece"]
     d = haversine_km(F.col("q_lat"), F.col("q_lon"), F.col("t_lat"), F.col("t_lon"))
-    return (q.join(t, ["cx", "cy", "cz"], "inner").drop("cx", "cy", "cz")
+    return (q.join(t, keys).drop(*keys)
             .withColumn("distance_km", d).where(F.col("distance_km") <= F.lit(max_km)))
 
 
@@ -95,16 +119,15 @@ def _fan_out_partitions(df: DataFrame) -> int:
 
 def _grid_pairs(queries: DataFrame, targets: DataFrame, side: float) -> DataFrame:
     """Pairs whose plain-degree distance is at most ``side``, by a 2-D cell join."""
-    parts = _fan_out_partitions(queries)
-    t = (targets.withColumns({"gx": _cube(F.col("t_lat"), side), "gy": _cube(F.col("t_lon"), side)})
-         .repartition(parts, "gx", "gy"))
+    t = targets.withColumns({"gx": _cube(F.col("t_lat"), side), "gy": _cube(F.col("t_lon"), side)})
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in _OFFSETS_2D])
     q = (queries.withColumn("_o", F.explode(offsets))
          .withColumns({"gx": _cube(F.col("q_lat"), side) + F.col("_o.a"),
                        "gy": _cube(F.col("q_lon"), side) + F.col("_o.b")})
-         .drop("_o").repartition(parts, "gx", "gy"))
+         .drop("_o"))
+    q, t = _spread(q, t, ["gx", "gy"])
     d2 = squared_degrees(F.col("q_lat"), F.col("q_lon"), F.col("t_lat"), F.col("t_lon"))
-    return (q.join(t, ["gx", "gy"], "inner").drop("gx", "gy")
+    return (q.join(t, ["gx", "gy", "piece"]).drop("gx", "gy", "piece")
             .withColumn("d2", d2).where(F.col("d2") <= F.lit(side * side)))
 
 

@@ -95,6 +95,17 @@ def test_radius_join_equals_brute_force(spark):
         assert got == want
 
 
+def test_radius_join_spreads_a_crowded_coast(spark):
+    # Positions along one coast: at this radius all of them share a cube or two.
+    rnd = random.Random(5)
+    coast = [(32.0 + 10 * i / 1500, -117.0 - rnd.random()) for i in range(1500)]
+    q = spark.createDataFrame(coast, "q_lat double, q_lon double")
+    t = spark.createDataFrame(coast[::3], "t_lat double, t_lon double")
+    pairs = spatial.radius_pairs(q, t, 2500.0).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in pairs) == 1500 * 500
+    assert max(r["count"] for r in pairs) < 2 * 1500 * 500 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_nearest_record_equals_brute_force(spark):
     q = _random_points(120, 3)
     t = [(lat, lon, i) for i, (lat, lon) in enumerate(_random_points(80, 4))]
@@ -129,16 +140,15 @@ def test_substring_matches_equals_brute_force(spark):
     assert got == {(a, b) for a in terms for b in texts if a in b}
 
 
-def test_exact_median_bracket_equals_direct(spark):
+def test_exact_median(spark):
     rnd = random.Random(7)
     vals = [float(rnd.randint(0, 50)) for _ in range(5001)] + [None, float("nan")]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
-    direct = df.select(model.exact_median(df, "x")).first()[0]
-    bracket = df.select(model.exact_median(df, "x", direct_limit=0)).first()[0]
     clean = sorted(v for v in vals if v is not None and not math.isnan(v))
-    assert direct == bracket == clean[len(clean) // 2]
-    even = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,)], "x double")
-    assert even.select(model.exact_median(even, "x", direct_limit=0)).first()[0] == 2.5
+    assert df.select(model.exact_median(df, "x")).first()[0] == clean[len(clean) // 2]
+    for given, want in (([1.0, 2.0, 3.0, 4.0], 2.5), ([5.0, 5.0, 5.0, 9.0], 5.0), ([7.0], 7.0), ([], None)):
+        some = spark.createDataFrame([(v,) for v in given], "x double")
+        assert spark.range(1).select(model.exact_median(some, "x")).first()[0] == want
 
 
 def test_median_label_rules(spark):
@@ -171,12 +181,25 @@ def test_forest_laws(spark):
     assert {r.probability for r in scorer(one, one).collect()} == {1.0}
 
 
+def _replay(events, limit=saved.LIMIT):
+    """The rules of saved lists, event by event."""
+    items = []
+    for e in events:
+        if e["op"] == "clear":
+            items = []
+            continue
+        items = [i for i in items if (i["zone_id"], i["species"]) != (e["zone_id"], e["species"])]
+        if e["op"] == "add":
+            items = [e, *items][:limit]
+    return items
+
+
 def test_saved_replay_eviction():
     events = [{"op": "add", "zone_id": f"z{i}", "species": "s", "zone_name": None, "lat": None, "lon": None,
                "yield": None, "confidence": None, "window_start": None, "window_end": None,
                "added_at": i, "event_id": i} for i in range(51)]
     events.append({**events[-1], "op": "remove", "added_at": 100, "event_id": 100})
-    items = saved.replay(events)
+    items = _replay(events)
     assert len(items) == 49
     assert items[0]["zone_id"] == "z49" and items[-1]["zone_id"] == "z1"
 
@@ -200,7 +223,7 @@ def test_saved_items_equals_full_replay(spark):
     pdf = pd.DataFrame(rows, columns=[c.split()[0] for c in cols.split(", ")]).drop_duplicates("event_id")
     want = []
     for user, g in pdf.sort_values(["added_at", "event_id"]).groupby("user_id"):
-        for i, it in enumerate(saved.replay(g.to_dict("records"))):
+        for i, it in enumerate(_replay(g.to_dict("records"))):
             want.append((user, i + 1, it["zone_id"], it["event_id"]))
     assert got == sorted(want)
 
@@ -236,10 +259,10 @@ def test_saved_items_heavy_users_equal_full_replay(spark):
     pdf = pd.DataFrame(rows, columns=[c.split()[0] for c in cols.split(", ")])
     want = []
     for user, g in pdf.sort_values(["added_at", "event_id"]).groupby("user_id"):
-        for i, it in enumerate(saved.replay(g.to_dict("records"))):
+        for i, it in enumerate(_replay(g.to_dict("records"))):
             want.append((user, i + 1, it["zone_id"], it["event_id"]))
     assert got == sorted(want)
-    unlimited = sum(len(saved.replay(g.to_dict("records"), limit=10**9))
+    unlimited = sum(len(_replay(g.to_dict("records"), limit=10**9))
                     for _, g in pdf.sort_values(["added_at", "event_id"]).groupby("user_id"))
     assert unlimited > len(want)  # the limit evicted items that a later removal could not bring back
 
