@@ -34,11 +34,6 @@ def month_name_of_number(m: Column) -> Column:
     return F.date_format(F.make_date(F.lit(2000), m, F.lit(1)), "MMMM")
 
 
-def shift_month_name(month: Column, months: int) -> Column:
-    """Name of the month ``months`` calendar months after ``month``."""
-    return month_name(F.add_months(month, months))
-
-
 def parse_iso_date(c: Column) -> Column:
     """A ``yyyy-MM-dd`` date after trimming white space; anything else is NULL."""
     t = trim_ws(c)

@@ -25,11 +25,6 @@ def parse_decimal(c: Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
-def parse_with_sentinel(c: Column, sentinel: str = "NA") -> Column:
-    """NULL when the text is exactly the sentinel, otherwise the lenient parse."""
-    return F.when(c == F.lit(sentinel), F.lit(None).cast("double")).otherwise(parse_decimal(c))
-
-
 def ical_escape(c: Column) -> Column:
     """Escape text for an iCalendar value: backslash, newline, comma, semicolon."""
     out = F.replace(c, F.lit("\\"), F.lit("\\\\"))

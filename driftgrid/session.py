@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -38,13 +38,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point reliable checkpoints at the shared folder when the context has none."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
-
-
 def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """Folder a job writes to: ``out_dir`` if given, else ``<shared>/driftgrid/<job>``."""
     if out_dir:
@@ -56,13 +49,31 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def checkpointed(df):
+#: Folders that ``checkpointed`` wrote and ``remove_copies`` has not removed yet.
+_copies: list[str] = []
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise a frame as Parquet in the shared folder and read it back.
 
     This cuts the lineage in one pass over the data, and the copy survives the
-    loss of any executor.
+    loss of any executor. ``remove_copies`` removes it when it is no longer needed.
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/driftgrid/materialized/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    _copies.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_copies(spark: SparkSession) -> int:
+    """Remove the intermediate copies that this process has written; returns their number.
+
+    Jobs return frames that may still read such copies, so call this once their
+    results are written or collected.
+    """
+    jvm, conf, removed = spark._jvm, spark._jsc.hadoopConfiguration(), 0
+    while _copies:
+        path = jvm.org.apache.hadoop.fs.Path(_copies.pop())
+        removed += path.getFileSystem(conf).delete(path, True)
+    return removed

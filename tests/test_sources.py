@@ -116,3 +116,14 @@ def test_swapped_windows_do_not_end_before_they_start(spark):
                         date'2030-02-01' window_end, 0.5D expected, 0.5D yield, 1D confidence""")
     text = exports.plan_calendars(plan).first()["document"]
     assert "DTSTART:20300201T06" in text and "DTEND:20300209T18" in text
+
+
+def test_intermediate_copies_are_removed(spark, out_dir):
+    from driftgrid import session
+
+    copy = session.checkpointed(spark.range(5))
+    path = copy.inputFiles()[0].removeprefix("file:")
+    assert copy.count() == 5 and os.path.exists(path)
+    spark.range(3).write.parquet(f"{out_dir}/result")
+    assert session.remove_copies(spark) >= 1 and session.remove_copies(spark) == 0
+    assert not os.path.exists(path) and spark.read.parquet(f"{out_dir}/result").count() == 3
