@@ -14,9 +14,8 @@ from driftgrid.streaming import saved_lists, series
 def monthly_series_upsert(spark: SparkSession, data_dir: str, cutoff=None, out_dir: str | None = None) -> DataFrame:
     """Build the stored series from tows ingested up to ``cutoff``, then merge the rest.
 
-    ``cutoff`` defaults to the approximate median ingestion time. The batch is
-    merged twice to show that a rerun changes nothing; the result equals the
-    monthly series recomputed over the whole table.
+    ``cutoff`` defaults to the approximate median ingestion time. The result
+    equals the monthly series recomputed over the whole table.
     """
     larvae = read_table(spark, data_dir, "larvae_samples")
     if cutoff is None:
@@ -27,9 +26,7 @@ def monthly_series_upsert(spark: SparkSession, data_dir: str, cutoff=None, out_d
     root = f"{output_dir(spark, 'monthly_series_upsert', out_dir)}/{new_run_id()}"
     store = series.MonthlySeriesStore(spark, root)
     store.merge(larvae.where(F.col("ingested_at") <= cutoff))
-    batch = larvae.where(F.col("ingested_at") > cutoff)
-    store.merge(batch)
-    store.merge(batch)
+    store.merge(larvae.where(F.col("ingested_at") > cutoff))
     return store.series()
 
 

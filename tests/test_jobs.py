@@ -12,6 +12,7 @@ from driftgrid.operators import model
 from driftgrid.plans import forecast, observations, planner, streams, surface
 from driftgrid.sources import schemas
 from driftgrid.sources.tables import read_table
+from driftgrid.streaming.series import MonthlySeriesStore
 
 
 def _same_rows(a, b, cols):
@@ -87,6 +88,15 @@ def test_saved_items_stream_equals_batch(spark, small_dir, out_dir):
     assert _same_rows(lists, batch, ["user_id", "position", "zone_id", "species", "event_id", "added_at"])
 
 
+def test_merging_tows_again_changes_nothing(spark, small_dir, out_dir):
+    store = MonthlySeriesStore(spark, f"{out_dir}/series")
+    tows = read_table(spark, small_dir, "larvae_samples").where("ingested_at < '2020-01-01'")
+    store.merge(tows)
+    once = sorted(map(str, store.series().collect()))
+    store.merge(tows)
+    assert once and sorted(map(str, store.series().collect())) == once
+
+
 def test_saved_lists_take_events_of_any_age(spark, out_dir):
     # Made-up events, one arriving file a line: a clear of day 50 arrives after the add of day 100, the first add twice.
     arrivals = [[(1, "add", 40, "a"), (2, "add", 100, "b")], [(1, "add", 40, "a"), (3, "clear", 50, None)], [(4, "add", 45, "c"), (5, "add", 60, "d")]]
