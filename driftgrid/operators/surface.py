@@ -100,14 +100,19 @@ def coastal_grid(spark, knots: DataFrame, grid: dict = GRID) -> DataFrame:
         "lat", "lon", F.col("month").cast("int").alias("month"), (F.col("c") - F.col("lon")).alias("offshore_deg"))
 
 
-def profile_array(profiles: DataFrame) -> Column:
+def profile_array(profiles: DataFrame, *more: str) -> Column:
     """All species profiles as one array, sorted by scientific name (a scalar subquery)."""
-    return profiles.agg(F.array_sort(F.collect_list(F.struct("sci", "common", "peak_month", "lat_pref")))).scalar()
+    return profiles.agg(F.array_sort(F.collect_list(F.struct("sci", "common", "peak_month", "lat_pref", *more)))).scalar()
 
 
-def month_term(m: Column, peak: Column) -> Column:
+def months_apart(m: Column, peak: Column) -> Column:
+    """Distance of two calendar months, counted around the year."""
     d = F.abs(m - peak)
-    return F.lit(1.0) - F.least(d, F.lit(12) - d).cast("double") / F.lit(6.0)
+    return F.least(d, F.lit(12) - d)
+
+
+def month_term(m: Column, peak: Column) -> Column:
+    return F.lit(1.0) - months_apart(m, peak).cast("double") / F.lit(6.0)
 
 
 def lat_term(lat: Column, pref: Column) -> Column:
@@ -146,22 +151,32 @@ def suitability_surface(grid: DataFrame, profiles: DataFrame) -> DataFrame:
             .where(F.col("value") >= F.lit(SURFACE_WEIGHTS["cut"])))
 
 
+LOCATION_FORECAST_COLUMNS = ["request_id", "rank", "sci", "common", "score", "kg", "level", "band", "overall",
+                             "top_species", "window_start", "window_end"]
+
+
 def location_forecast(requests: DataFrame, profiles: DataFrame, knots: DataFrame) -> DataFrame:
-    """Per request, every profiled species ranked by estimated catch weight in the trip month."""
+    """Per request, every profiled species ranked by estimated catch weight in the trip month.
+
+    Besides ``LOCATION_FORECAST_COLUMNS`` the rows carry ``lag_weeks`` and
+    ``months_off``, the months between the trip and the species' peak.
+    """
     start = parse_iso_date(F.col("start_date"))
     base = (requests.select("request_id", "lat", "lon", start.alias("start"))
             .where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("start").isNotNull())
             .withColumns({"m": F.month("start"), "y": F.year("start")}))
-    base = with_coast_lon(base, knots, "lat", "coast_lon").withColumn("profiles", profile_array(profiles))
+    base = with_coast_lon(base, knots, "lat", "coast_lon").withColumn("profiles", profile_array(profiles, "lag_weeks"))
     profs = F.col("profiles")
     lat, m = F.col("lat"), F.col("m")
     per_species = F.transform(profs, lambda p: F.struct(
         p["sci"].alias("sci"), p["common"].alias("common"),
         clamp01(F.lit(FORECAST_WEIGHTS["month"]) * month_term(m, p["peak_month"])
-                + F.lit(FORECAST_WEIGHTS["lat"]) * lat_term(lat, p["lat_pref"])).alias("score")))
+                + F.lit(FORECAST_WEIGHTS["lat"]) * lat_term(lat, p["lat_pref"])).alias("score"),
+        p["lag_weeks"].alias("lag_weeks"), months_apart(m, p["peak_month"]).alias("months_off")))
     with_kg = F.transform(per_species, lambda x: F.struct(
         x["sci"].alias("sci"), x["common"].alias("common"), x["score"].alias("score"),
-        F.round(x["score"] * F.lit(FORECAST_WEIGHTS["kg_per_unit"]), 0).cast("long").alias("kg")))
+        F.round(x["score"] * F.lit(FORECAST_WEIGHTS["kg_per_unit"]), 0).cast("long").alias("kg"),
+        x["lag_weeks"].alias("lag_weeks"), x["months_off"].alias("months_off")))
     ordered = F.array_sort(with_kg, lambda a, b: F.when(a["kg"] > b["kg"], F.lit(-1)).when(a["kg"] < b["kg"], F.lit(1))
                            .when(a["sci"] < b["sci"], F.lit(-1)).when(a["sci"] > b["sci"], F.lit(1))
                            .otherwise(F.lit(0)))
@@ -176,4 +191,20 @@ def location_forecast(requests: DataFrame, profiles: DataFrame, knots: DataFrame
     return rows.select("request_id", (F.col("r") + 1).cast("int").alias("rank"), F.col("e.sci").alias("sci"),
                        F.col("e.common").alias("common"), F.col("e.score").alias("score"), F.col("e.kg").alias("kg"),
                        threshold_label(F.col("e.score"), "forecast").alias("level"), "band", "overall",
-                       "top_species", "window_start", "window_end")
+                       "top_species", "window_start", "window_end", "e.lag_weeks", "e.months_off")
+
+
+# A forecast score strictly above each bound gives that larvae signal, else a weak one.
+SIGNALS = ((0.6, "strong"), (0.35, "moderate"))
+
+
+def location_explanations(forecast: DataFrame) -> DataFrame:
+    """Each row of ``location_forecast`` in words: signal, its age, and the season."""
+    signal = F.when(F.col("score") > SIGNALS[0][0], SIGNALS[0][1]).when(F.col("score") > SIGNALS[1][0], SIGNALS[1][1]).otherwise("weak")
+    season = F.when(F.col("months_off") < 2, "near-peak").otherwise("off-peak")
+    name, weeks = F.coalesce("common", "sci"), F.coalesce(F.col("lag_weeks").cast("string"), F.lit("several"))
+    text = (F.when(F.col("signal") == "strong", F.format_string("Many %s larvae were seen here %s weeks earlier, so a good catch is likely.", name, weeks))
+            .when(F.col("signal") == "moderate", F.format_string("Some larvae were seen %s weeks earlier, and the trip falls in the %s season.", weeks, "season"))
+            .otherwise(F.format_string("Few signs of %s here at this time: better not to plan a trip for it.", name)))
+    return (forecast.withColumns({"signal": signal, "season": season})
+            .select("request_id", "rank", "sci", "signal", "season", text.alias("explanation")))

@@ -9,14 +9,17 @@ the fit and the scoring each read them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DateType, DoubleType, IntegerType, StringType, StructField, StructType)
 
+from driftgrid.functions.dates import month_start
 from driftgrid.functions.grid import normalize_cell_key, parse_cell_key
 from driftgrid.functions.labels import threshold_label
-from driftgrid.operators import features, model
+from driftgrid.operators import accuracy, features, model
 from driftgrid.session import checkpointed, output_dir
 from driftgrid.sources import sinks
 from driftgrid.sources.tables import read_table
@@ -206,3 +209,80 @@ def as_forecast_records(intel: DataFrame) -> DataFrame:
                           "fish_month_str", "seasonal_score", "yield", "confidence",
                           F.lit(None).cast("double").alias("pred_prob_x"),
                           F.lit(None).cast("double").alias("pred_prob_y"))
+
+
+def upcoming_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      scorer: model.Scorer | None = None) -> DataFrame:
+    """Chance of a high catch in the fishing months for which no catch is known yet.
+
+    Learned from all lagged pairs, applied to the larvae whose fishing month, two
+    months on, is later than the last catch. Replaces the previous forecast.
+    """
+    scorer = scorer or model.ForestScorer()
+    larvae, catch = _inputs(spark, data_dir)
+    labelled = checkpointed(model.median_label(_lagged_pairs(spark, data_dir)))
+    last = located_catch_months(catch).agg(F.max("month")).first()[0]
+    newest = (features.monthly_signal(larvae).where(F.col("larvae_density").isNotNull())
+              .withColumn("fish_month", F.add_months("month", 2)))
+    newest = newest.where(F.col("fish_month") > F.lit(last)) if last else newest
+    lists = features.species_lists(features.top_species(features.species_counts(catch, grid="round")))
+    forecast = (scorer(labelled, checkpointed(newest)).join(lists, "region_id", "left")
+                .select("region_id", "month", "fish_month", F.col("lat_bin").alias("lat"), F.col("lon_bin").alias("lon"),
+                        "larvae_density", F.col("probability").alias("pred_prob"),
+                        threshold_label(F.col("probability"), "pass_a").alias("yield"), "species"))
+    return _stored(forecast, f"{output_dir(spark, 'upcoming_forecast', out_dir)}/forecast")
+
+
+def located_catch_months(catch: DataFrame) -> DataFrame:
+    """Months of the catch rows that have a position and a time (copies included)."""
+    known = F.col("datetime_UTC").isNotNull() & F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull()
+    return catch.where(known).select(month_start(F.col("datetime_UTC")).alias("month"))
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def cell_forecast_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           scorer: model.Scorer | None = None) -> DataFrame:
+    """Each forecast of the intelligence table beside the catch that followed two months later.
+
+    A catch is high above the median that the forecast's own labels use. Every row
+    carries the figures of its confidence band; the bands alone are written as a report.
+    """
+    larvae, catch = _inputs(spark, data_dir)
+    median = model.exact_median(features.cell_join(larvae, catch), "catch_avg")
+    followed = (features.monthly_outcome(catch, "floor", shift_months=-2).where(F.col("catch_avg").isNotNull())
+                .select("region_id", "month", "catch_avg"))
+    judged = build_intelligence(larvae, catch, scorer).select("region_id", "month", "confidence").join(followed, ["region_id", "month"])
+    judged = checkpointed(accuracy.with_bands(judged.withColumn("high_catch", (F.col("catch_avg") > median).cast("int"))))
+    report = _stored(accuracy.calibration(judged), f"{output_dir(spark, 'cell_forecast_accuracy', out_dir)}/bands")
+    # At most ten bands.
+    return judged.join(F.broadcast(report), "band").select(
+        "region_id", "month", "catch_avg", "high_catch", "confidence", "band", "band_rows", "band_confidence", "band_observed")
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      scorer: model.Scorer | None = None) -> DataFrame:
+    """Predict each year's catches from the pairs of earlier years only, and score the predictions.
+
+    One classifier per calendar year; the scores alone are written as a report.
+    """
+    scorer = scorer or model.ForestScorer()
+    pairs = checkpointed(_lagged_pairs(spark, data_dir).withColumn("year", F.year(F.add_months("month", 2))))
+    years = sorted(r["year"] for r in pairs.select("year").distinct().collect())
+    columns = ["region_id", "month", "year", "catch_avg", "threshold", "high_catch", "probability"]
+    tested = [pairs.limit(0).select("region_id", "month", "year", "catch_avg", F.lit(0.0).alias("threshold"),
+                                    F.lit(0).alias("high_catch"), F.lit(0.0).alias("probability"))]
+    for year in years[1:]:
+        known = pairs.where(F.col("year") < year)
+        median = model.exact_median(known, "catch_avg")
+        earlier = known.withColumn("high_catch", (F.col("catch_avg") > median).cast("int"))
+        target = (pairs.where(F.col("year") == year).withColumn("threshold", median)
+                  .withColumn("high_catch", (F.col("catch_avg") > F.col("threshold")).cast("int")))
+        tested.append(scorer(earlier, target).select(*columns))
+    rows = checkpointed(reduce(DataFrame.unionByName, tested))
+    report = _stored(accuracy.yearly_scores(rows), f"{output_dir(spark, 'forecast_backtest', out_dir)}/years")
+    # One row per calendar year.
+    return rows.join(F.broadcast(report.drop("pairs")), "year").select(*columns, "brier", "auc")

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftgrid.functions.dates import month_start
-from driftgrid.operators import features, ingest
+from driftgrid.operators import features, ingest, profiles
 from driftgrid.session import output_dir
-from driftgrid.sources.tables import read_table
+from driftgrid.sources.tables import read_catch_csv, read_table
 
 
 def _larvae(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,17 @@ def larvae_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def catch_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write typed catch rows, quarantined rows and a count of each count status."""
-    clean, quarantine = ingest.catch_ingest(_catch(spark, data_dir))
-    out = output_dir(spark, "catch_ingest", out_dir)
+    return _store_catch(_catch(spark, data_dir), output_dir(spark, "catch_ingest", out_dir))
+
+
+def catch_sheets_from_csv(spark: SparkSession, sheets: str, out_dir: str | None = None) -> DataFrame:
+    """The same from catch sheets as they are delivered: a folder of CSV files, one per cruise."""
+    return _store_catch(read_catch_csv(spark, sheets), output_dir(spark, "catch_sheets_from_csv", out_dir))
+
+
+def _store_catch(catch: DataFrame, out: str) -> DataFrame:
+    spark = catch.sparkSession
+    clean, quarantine = ingest.catch_ingest(catch)
     clean.write.mode("overwrite").parquet(f"{out}/catch")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     stored = spark.read.parquet(f"{out}/catch")
@@ -148,3 +157,8 @@ def peak_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly half-degree density relative to the cell's maximum, with the fishing month."""
     return features.seasonal_score(_larvae(spark, data_dir))
+
+
+def species_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months larvae run ahead of each species' catch, by correlation at several lags."""
+    return profiles.lag_correlation(_larvae(spark, data_dir), _catch(spark, data_dir))

@@ -6,6 +6,8 @@ requests; every request of the batch is answered by the same joins.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -14,9 +16,9 @@ from driftgrid.functions.grid import normalize_cell_key
 from driftgrid.functions.labels import (clamp, five_class, normalize_yield, pct_half_even, pct_half_up,
                                         threshold_label)
 from driftgrid.operators import ingest, insights as ins, planner as pl, spatial
-from driftgrid.session import output_dir
+from driftgrid.session import checkpointed, output_dir
 from driftgrid.sources import schemas, sinks
-from driftgrid.sources.tables import read_parquet_or_empty, read_table, table_path
+from driftgrid.sources.tables import read_forecast_json_checked, read_parquet_or_empty, read_table, table_path
 
 
 def load_forecast_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -152,6 +154,14 @@ def recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return recs
 
 
+def recommendations_by_common_name(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The trip planner for filters that name fish by common name."""
+    out = output_dir(spark, "recommendations_by_common_name", out_dir)
+    prepared = pl.with_scientific_names(_trip_requests(spark, data_dir), read_table(spark, data_dir, "species_names"))
+    recs, _ = recommend_requests(spark, prepared, _records(spark, data_dir), out)
+    return recs.drop("notice", "explanation")
+
+
 def planner_request_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: ``invalid``, ``no_data``, ``no_candidates`` or ``ok``, tier and ranked count."""
     _, status = recommend_requests(spark, _trip_requests(spark, data_dir), _records(spark, data_dir))
@@ -212,6 +222,30 @@ def insights(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return ranked
 
 
+def stored_forecasts_from_json(spark: SparkSession, stores: dict[str, str], out_dir: str | None = None) -> DataFrame:
+    """Stored forecasts of one or more JSON ``stores`` (name to path), in the form the planner reads.
+
+    A store is read whole or not at all: a damaged or missing one gives no rows.
+    A report names the state of every store and counts its skipped records.
+    """
+    out = output_dir(spark, "stored_forecasts_from_json", out_dir)
+    loaded, report = [], []
+    for store, path in stores.items():
+        raw = read_forecast_json_checked(spark, path)
+        if raw is None:
+            report.append((store, "missing", 0, 0))
+            continue
+        raw = checkpointed(raw)
+        n, skipped, damaged = raw.agg(F.count("*"), F.count_if(F.col("lat").isNull() | F.col("lon").isNull()),
+                                      F.count("damaged")).first()
+        report.append((store, "damaged", 0, 0) if damaged else (store, "ok", n, skipped))
+        if not damaged:
+            loaded.append(ingest.typed_forecasts(raw).select(F.lit(store).alias("store"), *ingest.FORECAST_COLUMNS))
+    spark.createDataFrame(report, "store string, state string, read long, skipped long").write.mode("overwrite").json(f"{out}/report")
+    nothing = ingest.typed_forecasts(spark.createDataFrame([], schemas.FORECAST_RECORDS))
+    return reduce(DataFrame.unionByName, loaded, nothing.select(F.lit("").alias("store"), *ingest.FORECAST_COLUMNS))
+
+
 FORECAST_LOADED_SCHEMA = StructType(
     [f for f in schemas.FORECAST_RECORDS.fields if f.name not in ("pred_prob_x", "pred_prob_y")]
     + [StructField("pred", DoubleType())])

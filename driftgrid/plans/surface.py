@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftgrid.functions.dates import ISO_DATE_PATTERN
 from driftgrid.functions.text import ical_escape
-from driftgrid.operators import exports, saved, surface as sf
+from driftgrid.operators import exports, profiles, saved, surface as sf
 from driftgrid.session import output_dir
 from driftgrid.sources import sinks
 from driftgrid.sources.tables import read_table
@@ -46,11 +46,30 @@ def tile_geojson(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def location_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trip request, profiled species ranked by estimated catch weight."""
+    return _location_forecast(spark, data_dir).select(*sf.LOCATION_FORECAST_COLUMNS)
+
+
+def location_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location forecast in words: larvae signal, how long ago it was seen, season."""
+    return sf.location_explanations(_location_forecast(spark, data_dir))
+
+
+def _location_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return sf.location_forecast(read_table(spark, data_dir, "trip_requests"),
                                 read_table(spark, data_dir, "species_profiles"),
                                 read_table(spark, data_dir, "coast_knots"))
 
 
+def species_profiles_from_catch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Peak month and preferred latitude of each caught species, and the suitability surface they give."""
+    found = profiles.profiles_from_catch(read_table(spark, data_dir, "catch_records"), read_table(spark, data_dir, "species_names"))
+    out = output_dir(spark, "species_profiles_from_catch", out_dir)
+    found.write.mode("overwrite").parquet(f"{out}/profiles")
+    stored = spark.read.schema(found.schema).parquet(f"{out}/profiles")
+    sf.suitability_surface(coastal_grid(spark, data_dir), stored).write.mode("overwrite").parquet(f"{out}/surface")
+    return stored
+
+
 def day_events_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A 06:00–10:00 UTC event per chosen trip, one calendar file each; trips with
     an unparsable date are reported instead."""

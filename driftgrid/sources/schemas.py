@@ -75,6 +75,8 @@ SPECIES_PROFILES = _s(
 
 COAST_KNOTS = _s(("knot_ord", IntegerType()), ("lat", DoubleType()), ("lon", DoubleType()))
 
+SPECIES_NAMES = _s(("name_id", LongType()), ("common", StringType()), ("sci", StringType()))
+
 TABLES: dict[str, StructType] = {
     "larvae_samples": LARVAE_SAMPLES,
     "catch_records": CATCH_RECORDS,
@@ -86,13 +88,5 @@ TABLES: dict[str, StructType] = {
     "chosen_trips": CHOSEN_TRIPS,
     "species_profiles": SPECIES_PROFILES,
     "coast_knots": COAST_KNOTS,
+    "species_names": SPECIES_NAMES,
 }
-
-# The catch sheet as delivered in CSV: counts arrive as numbers with an NA marker.
-CATCH_CSV = _s(
-    ("cruise", IntegerType()), ("ship", StringType()), ("date", StringType()), ("time_PDT", StringType()),
-    ("datetime_UTC", TimestampType()), ("set", IntegerType()), ("Latitude", DoubleType()),
-    ("Longitude", DoubleType()), ("state", StringType()), ("gearType", StringType()),
-    ("itisTSN", LongType()), ("scientificName", StringType()), ("totalNumber", StringType()),
-    ("totalWeightkg", StringType()),
-)

@@ -37,12 +37,21 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) ->
 
 
 def read_catch_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The catch sheet as CSV with a header; ``NA`` marks a missing value."""
-    return (spark.read.schema(schemas.CATCH_CSV)
-            .option("header", "true").option("nullValue", "NA")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]")
-            .option("mode", "PERMISSIVE")
-            .csv(path))
+    """Catch sheets as CSV, one file or a folder of them, each with a header line.
+
+    ``NA`` means missing in numbers, times and positions; text columns keep it.
+    Quoted text may hold commas, quotes and line breaks. A sheet with other
+    columns, a line of another length and a value that cannot be read fail the
+    job, so that no line goes missing unnoticed.
+    """
+    as_text = StructType([StructField(f.name, StringType()) for f in schemas.CATCH_RECORDS.fields])
+    raw = (spark.read.schema(as_text).option("header", "true").option("enforceSchema", "false")
+           .option("multiLine", "true").option("escape", '"').option("nullValue", "\u0000")
+           .option("recursiveFileLookup", "true").option("mode", "FAILFAST").csv(path))
+    typed = [F.col(f.name) if f.dataType == StringType()
+             else F.when(F.trim(f.name) != "NA", F.col(f.name)).cast(f.dataType).alias(f.name)
+             for f in schemas.CATCH_RECORDS.fields]
+    return raw.select(*typed)
 
 
 _FORECAST_JSON = StructType([
@@ -58,16 +67,27 @@ def read_forecast_json(spark: SparkSession, path: str) -> DataFrame:
     list. A missing path gives no rows; a damaged record fails the job that
     reads it, so that the records are read whole or not at all.
     """
+    found = _forecast_json(spark, path, _FORECAST_JSON, {"mode": "FAILFAST"})
+    return found if found is not None else spark.createDataFrame([], schemas.FORECAST_RECORDS)
+
+
+def read_forecast_json_checked(spark: SparkSession, path: str) -> DataFrame | None:
+    """The same with a column ``damaged``, the text of each record that could not be read; None if nothing is there."""
+    schema = StructType([*_FORECAST_JSON.fields, StructField("damaged", StringType())])
+    return _forecast_json(spark, path, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "damaged"})
+
+
+def _forecast_json(spark: SparkSession, path: str, schema: StructType, options: dict[str, str]) -> DataFrame | None:
     try:
         first = spark.read.text(path).where(F.trim("value") != "").select(F.ltrim("value").alias("value")).first()
     except AnalysisException as e:
         if is_missing(e):
-            return spark.createDataFrame([], schemas.FORECAST_RECORDS)
+            return None
         raise
     is_array = first is not None and first["value"].startswith("[")
-    raw = spark.read.schema(_FORECAST_JSON).option("multiLine", str(is_array).lower()).option("mode", "FAILFAST").json(path)
+    raw = spark.read.schema(schema).options(multiLine=str(is_array).lower(), **options).json(path)
     sp = F.col("species")
     as_list = (F.when(sp.isNull(), F.lit(None).cast(ArrayType(StringType())))
                .when(F.ltrim(sp).startswith("["), F.from_json(sp, ArrayType(StringType())))
                .otherwise(F.array(sp)))
-    return raw.withColumn("species", as_list).select(*schemas.FORECAST_RECORDS.fieldNames())
+    return raw.withColumn("species", as_list).select(*schema.fieldNames())

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["larvae_samples", "catch_records", "forecast_records", "zones", "trip_requests", "insight_requests",
-          "saved_item_events", "chosen_trips", "species_profiles", "coast_knots"]
+          "saved_item_events", "chosen_trips", "species_profiles", "coast_knots", "species_names"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -25,8 +25,8 @@ def test_catch_csv_na_markers(spark, out_dir):
         fh.write("203001,ZZ,01/06/30,08:40:00 AM,2030-01-06T15:40:00,2,46.25,-124.5,Washington,"
                  "purseseine,161827,Engraulis mordax,NA,3.5\n")
     rows = read_catch_csv(spark, path).orderBy("set").collect()
-    assert rows[0].totalNumber == "12" and rows[0].totalWeightkg is None
-    assert rows[1].totalNumber is None and rows[1].totalWeightkg == "3.5"
+    assert rows[0].totalNumber == "12" and rows[0].totalWeightkg == "NA"
+    assert rows[1].totalNumber == "NA" and rows[1].totalWeightkg == "3.5"
     assert rows[0].Latitude == 34.5 and rows[1].set == 2
 
 
