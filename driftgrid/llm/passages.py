@@ -1,64 +1,157 @@
 """Removal of passages that repeat across documents.
 
-Texts are cut into content-defined chunks, which fall alike wherever a passage
-stands. A chunk belongs to the document with the smallest id that holds it; in
-every other place it is a repeat. Repeats that follow each other form a passage,
-and passages of at least ``min_chars`` characters are taken out, at whole words.
-Shorter ones stay, so that common phrases and lines do no harm to a document.
+A passage of ``min_chars`` characters or more that also stands in an earlier
+place, in the document with the smallest id that holds it or further up in the
+same text, is taken out, at whole words. Shorter ones stay, so that common
+phrases and lines do no harm to a document.
 
-Every chunk stays in the document that owns it, so no text is lost altogether.
+Passages are found by seeds, strings of half that length: in any ``min_chars``
+characters the one with the lowest hash is a seed, so equal passages share at
+least one wherever they stand. Seeds that meet an earlier place form a run, and both ends of a run
+are then extended character by character against the text at that place.
+
+Every character taken out has its equal in an earlier place, so no text is lost
+altogether.
 
 Defined results: a null text stays null, an empty one empty. Rows that repeat a
 document id are one document. A text that repeats as a whole becomes empty.
+Repeats that follow each other without a gap count as one passage.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftgrid.llm.chunking import chunk_ends, digests
 from driftgrid.session import checkpointed
 
 MIN_CHARS = 120
 SPACE = re.compile(r"\s")
+#: Odd multipliers of the rolling hash; the second is the inverse of the first.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+MIX = np.uint64(0xD6E8FEB86659FD93)
+
+
+def seed_chars(min_chars: int) -> int:
+    """Length of a seed: neighbouring ones in a shared passage always touch."""
+    return min_chars // 2 + 1
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * MIX
+    return x ^ (x >> np.uint64(32))
+
+
+def seeds(text: str, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and 64-bit digest of each seed of the text."""
+    n, k = len(text), seed_chars(min_chars)
+    if n < max(min_chars, k):
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
+    points = _mixed(np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64) + MIX)
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(points * np.cumprod(np.full(n, BASE, dtype=np.uint64)))])
+    digests = _mixed((sums[k:] - sums[:-k]) * np.cumprod(np.full(n - k + 1, INVERSE, dtype=np.uint64)))
+    low = (digests >> np.uint64(32) << np.uint64(32)) | np.arange(len(digests), dtype=np.uint64)
+    width, size = max(min_chars - k + 1, 1), 1
+    while size < width:
+        step = min(size, width - size)
+        low = np.minimum(low[:-step], low[step:])
+        size += step
+    at = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    at = at[np.concatenate([[True], at[1:] != at[:-1]])]
+    return at, digests[at]
+
+
+def _seed_task(min_chars: int):
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per seed, the first of each digest in a text."""
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 500):
+                part = batch.slice(begin, 500)
+                ids, places, marks = [], [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.uint64)]
+                for text in part.column(1).to_pylist():
+                    at, digests = seeds(text, min_chars)
+                    digests, first = np.unique(digests, return_index=True)
+                    places.append(at[first])
+                    marks.append(digests)
+                    ids.append(len(first))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(part.column(0).to_numpy(), ids)), pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(marks).view(np.int64))],
+                    names=["doc_id", "at", "digest"],
+                )
+
+    return task
+
+
+def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """First and last seed of every run that an earlier document holds too, with the text around the seed there."""
+    k = seed_chars(min_chars)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
+    found = checkpointed(texts.mapInArrow(_seed_task(min_chars), "doc_id long, at int, digest long"))
+    owners = found.groupBy("digest").agg(F.min(F.struct("doc_id", "at")).alias("owner"), F.max("doc_id").alias("last")).where("owner.doc_id < last")
+    owners = owners.select("digest", F.col("owner.doc_id").alias("owner"), F.col("owner.at").alias("owner_at"))
+    along = Window.partitionBy("doc_id").orderBy("at")
+    elsewhere = found.join(owners, "digest").where("doc_id <> owner").select("doc_id", "at", "owner", "owner_at")
+    ends = elsewhere.withColumns({
+        "opens": F.coalesce(F.col("at") > F.lag("at").over(along) + k, F.lit(True)),
+        "closes": F.coalesce(F.lead("at").over(along) > F.col("at") + k, F.lit(True)),
+    })
+    ends = checkpointed(ends.where("opens or closes"))
+
+    places = ends.groupBy("owner").agg(F.collect_set("owner_at").alias("places"))
+    before = lambda at: F.col("text").substr(F.greatest(at - min_chars, F.lit(0)) + 1, F.least(at, F.lit(min_chars)))
+    after = lambda at: F.col("text").substr(at + k + 1, F.lit(min_chars))
+    around = F.transform("places", lambda at: F.struct(at.alias("owner_at"), before(at).alias("before"), after(at).alias("after")))
+    beside = texts.join(places, F.col("doc_id") == F.col("owner")).select("owner", F.inline(around))
+    return ends.join(beside, ["owner", "owner_at"]).select("doc_id", "at", "opens", "closes", "before", "after")
+
+
+def _shared_after(text: str, source: str) -> int:
+    """Characters in common from the start; one less if only the source's last word goes on, so that it counts as cut."""
+    n = len(commonprefix([text, source]))
+    return n - (source[n : n + 1].strip() != "" and text[n : n + 1].strip() == "")
+
+
+def _shared_before(text: str, source: str) -> int:
+    return _shared_after(text[::-1], source[::-1])
+
+
+def repeats_within(text: str, min_chars: int) -> list[tuple[int, int]]:
+    """Spans that stand further up in the same text."""
+    k = seed_chars(min_chars)
+    at, digests = seeds(text, min_chars)
+    _, first, which = np.unique(digests, return_index=True, return_inverse=True)
+    source = at[first][which]
+    again = at - source >= k
+    at, source = at[again], source[again]
+    if not len(at):
+        return []
+    gaps = np.flatnonzero(np.diff(at) > k)
+    out = []
+    for i, j in zip([0, *(gaps + 1)], [*gaps, len(at) - 1], strict=True):
+        a, x, b, y = int(at[i]), int(source[i]), int(at[j]) + k, int(source[j]) + k
+        a -= _shared_before(text[max(a - min_chars, 0) : a], text[max(x - min_chars, 0) : x])
+        out.append((a, b + _shared_after(text[b : b + min_chars], text[y : y + min_chars])))
+    return out
 
 
-def _chunk_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per chunk; ``again`` marks those that stand earlier in the same text."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            part, columns = batch.slice(at, 500), ([], [], [], [], [])
-            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                ends, seen = chunk_ends(text), set()
-                marks = digests(text, ends)
-                columns[0].extend([doc_id] * len(ends))
-                columns[1].extend([0, *ends[:-1]] if ends else [])
-                columns[2].extend(ends)
-                columns[3].extend(marks)
-                columns[4].extend(m in seen or seen.add(m) is not None for m in marks)
-            ids, starts, ends_, marks_, again = columns
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends_, pa.int32()),
-                 pa.array(np.array(marks_, dtype=np.uint64).view(np.int64)), pa.array(again, pa.bool_())],
-                names=["doc_id", "start", "end", "digest", "again"],
-            )
-
-
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` and ``end`` of every chunk that another place owns."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    chunks = checkpointed(texts.mapInArrow(_chunk_task, "doc_id long, start int, end int, digest long, again boolean"))
-    first = chunks.where("not again")
-    owners = first.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
-    elsewhere = first.join(owners.select("digest", "owner"), "digest").where("doc_id <> owner")
-    return elsewhere.select("doc_id", "start", "end").unionByName(chunks.where("again").select("doc_id", "start", "end"))
+def extended(text: str, ends: list, min_chars: int) -> list[tuple[int, int]]:
+    """Spans of the runs whose first and last seeds are given."""
+    k, out, a = seed_chars(min_chars), [], 0
+    for e in sorted(ends, key=lambda e: (e["at"], e["closes"])):
+        at = e["at"]
+        if e["opens"]:
+            a = at - _shared_before(text[max(at - min_chars, 0) : at], e["before"])
+        if e["closes"]:
+            out.append((a, at + k + _shared_after(text[at + k : at + k + min_chars], e["after"])))
+    return out
 
 
 def passages(text: str, spans: list[tuple[int, int]], min_chars: int) -> list[tuple[int, int]]:
@@ -84,12 +177,13 @@ def passages(text: str, spans: list[tuple[int, int]], min_chars: int) -> list[tu
     return out
 
 
-def _without(text: Column, spans: Column, min_chars: int) -> Column:
+def _without(text: Column, runs: Column, min_chars: int) -> Column:
     @F.pandas_udf("text string, n_passages int, n_removed long")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, found in zip(texts, spans, strict=True):
-            gone = passages(text, [(s["start"], s["end"]) for s in found], min_chars) if text and found is not None else []
+        for text, ends in zip(texts, runs, strict=True):
+            spans = repeats_within(text, min_chars) + extended(text, [] if ends is None else ends, min_chars) if text else []
+            gone = passages(text, spans, min_chars) if spans else []
             if gone:
                 ends = [0, *(b for _, b in gone)]
                 kept = "".join(text[a:b] for a, b in zip(ends, [*(a for a, _ in gone), len(text)], strict=True))
@@ -98,7 +192,7 @@ def _without(text: Column, spans: Column, min_chars: int) -> Column:
                 rows.append((text, 0, 0))
         return pd.DataFrame(rows, columns=["text", "n_passages", "n_removed"])
 
-    return cut(text, spans)
+    return cut(text, runs)
 
 
 def remove_repeats(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -106,6 +200,7 @@ def remove_repeats(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
     ``cut`` holds ``text``, ``n_passages`` and ``n_removed`` (characters).
     """
-    spans = repeated_chunks(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    ends = F.collect_set(F.struct("at", "opens", "closes", "before", "after"))
+    runs = repeated_runs(docs, min_chars).groupBy("doc_id").agg(ends.alias("runs"))
     whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
-    return whole.join(spans, "doc_id", "left").select("doc", _without(F.col("doc.text"), F.col("spans"), min_chars).alias("cut"))
+    return whole.join(runs, "doc_id", "left").select("doc", _without(F.col("doc.text"), F.col("runs"), min_chars).alias("cut"))
