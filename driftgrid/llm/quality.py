@@ -5,15 +5,19 @@ other letters, capitals, digits, signs), and how its words fall on the
 commonest short words of its language. Both are compared with the same
 histograms over all documents of the language by the Jensen-Shannon distance.
 A text that is far off in either is rejected, but only if it is long enough for
-the histogram to mean something. Two base rules come first: a text needs
+the histogram to mean something. How far is too far for words depends on the
+language: the limit lies between the median distance of its documents and that
+of a text without any of its common words. Two base rules come first: a text needs
 ``MIN_WORDS`` words, and at most half of them may stand in repeated phrases.
 
 Everything here is a column expression, so it runs inside Spark's own engine.
 Repeated phrases are found by 64-bit hashes of three words.
 
 Defined results: a null text counts as having no words and is rejected by the
-base rules. Documents without a language are compared with each other. Rows are
-judged one by one against the common references.
+base rules. Documents without a language are compared with each other. Where
+half of a language's documents are as far off as a text without its common
+words, words give no verdict. Rows are judged one by one against the common
+references.
 """
 
 from __future__ import annotations
@@ -30,9 +34,11 @@ MAX_REPEATED_PERCENT = 50
 #: Common words are sought among those of up to so many characters.
 COMMON_CHARS = 5
 COMMON_WORDS = 12
-#: Least characters and words for a verdict by each histogram, and the distances that are too far (0 to 1).
+#: Least characters for a verdict by character classes, and the distance that is too far (0 to 1).
 MIN_CHARS_JUDGED, MAX_CLASS_DISTANCE = 300, 0.3
-MIN_WORDS_JUDGED, MAX_WORD_DISTANCE = 100, 0.45
+#: Least words for a verdict by words, and how far the limit lies on the way from the median
+#: distance of a language's documents to the distance of a text without common words.
+MIN_WORDS_JUDGED, LIMIT_AT = 100, 0.65
 
 
 def _without(text: str, pattern: str) -> Column:
@@ -121,9 +127,14 @@ def judge(docs: DataFrame) -> DataFrame:
     compared = shared.join(F.broadcast(usual), "lang").select(
         "*", js_distance(F.col("classes"), F.col("usual_classes")).alias("class_distance"), js_distance(F.col("bins"), F.col("usual_bins")).alias("word_distance")
     )
+    without = F.transform("usual_bins", lambda x, i: F.when(i == F.size("usual_bins") - 1, 1.0).otherwise(0.0))
+    middle = compared.where(F.col("n_words") >= MIN_WORDS_JUDGED).groupBy("lang").agg(F.percentile_approx("word_distance", 0.5, 1000).alias("usual_distance"))
+    limits = usual.join(middle, "lang").withColumn("bare", js_distance(without, F.col("usual_bins"))).where("usual_distance < bare")
+    limits = limits.select("lang", (F.col("usual_distance") + LIMIT_AT * (F.col("bare") - F.col("usual_distance"))).alias("word_limit"))
+    compared = compared.join(F.broadcast(limits), "lang", "left")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     odd_signs = (F.col("word_chars") >= MIN_CHARS_JUDGED) & (F.col("class_distance") > MAX_CLASS_DISTANCE)
-    odd_words = (F.col("n_words") >= MIN_WORDS_JUDGED) & (F.col("word_distance") > MAX_WORD_DISTANCE)
+    odd_words = (F.col("n_words") >= MIN_WORDS_JUDGED) & F.coalesce(F.col("word_distance") > F.col("word_limit"), F.lit(False))
     return compared.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & ~odd_signs & ~odd_words).alias("kept"), "class_distance", "word_distance",
