@@ -2,7 +2,8 @@
 
 Three patterns give the base findings. A linear-chain conditional random field
 then tags the pieces of every string that could hold a credential (eight or
-more characters, one of them a digit) as the beginning, inside or outside of a
+more characters, one of them a digit; or five or more of any kind after a key
+word or an assignment sign) as the beginning, inside or outside of a
 secret. It looks at the shape of a piece, at the words and signs around it and
 at what the whole text looks like; Viterbi picks the best tag sequence. All
 other words can only be outside, so the chain falls apart at them and each such
@@ -11,7 +12,7 @@ string is decoded on its own with the same result.
 Real credentials must not be kept as training data, so the field is trained on
 lines that ``training_lines`` invents from a fixed seed: keys and values of the
 usual forms, and strings that only look alike (addresses, phone and card
-numbers, versions, commit ids).
+numbers, versions, commit ids, settings, words that only follow a key word).
 
 Defined results: a null text counts as empty and has no finding. Findings are in
 code points, end exclusive. A string that the field tags and a pattern also
@@ -50,6 +51,13 @@ CONTEXT = 40
 
 KEY_WORDS = frozenset("password passwd pwd pass secret token apikey api key auth bearer authorization credential credentials private access".split())
 ID_WORDS = frozenset("commit sha md5 checksum version phone tel call card isbn order id ref page www http https mail".split())
+PASS_WORDS = frozenset("password passwd pwd pass secret token apikey bearer credential".split())
+#: Words that stand where a password would, but say something about it.
+SAYINGS = frozenset("string required optional false hidden empty unknown reset changed expired invalid missing default value field input please enter forgot text number none null true bearer basic".split())
+FOLLOWING = re.compile(
+    rf"""(?:[:=]|(?<![a-z])(?:{"|".join(sorted(KEY_WORDS, key=len, reverse=True))})(?![a-z]))["']?\s{{0,3}}[:=]?\s{{0,3}}["']?(?=([a-z0-9][a-z0-9+/_.=~@-]{{4,}}))""",
+    re.ASCII | re.IGNORECASE,
+)
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 
@@ -79,7 +87,8 @@ def _word_class(word: str) -> str:
 
 def features(pieces: list[str], before: str, after: str, assigns: bool) -> list[list[str]]:
     """Feature names for each piece of one string, given the text around it."""
-    context = [_word_class(w) for w in WORD.findall(before)[-3:]]
+    words = WORD.findall(before)[-3:]
+    context = [_word_class(w) for w in words]
     file = "config" if assigns else "prose"
     rows = []
     for i, piece in enumerate(pieces):
@@ -88,6 +97,9 @@ def features(pieces: list[str], before: str, after: str, assigns: bool) -> list[
         near = "key" in left
         row = ["bias", f"shape={shape}", f"size={size}", f"{shape}/{size}", f"{shape}/{size}/{near}", f"file={file}/{near}", f"last={left[-1] if left else ''}"]
         row += [f"left={w}" for w in set(left)]
+        named = any(w.lower() in PASS_WORDS for w in [*words, *pieces[:i]][-3:])
+        kind = "saying" if piece.lower() in SAYINGS else "alpha" if piece.isalpha() else "sign" if len(piece) == 1 and not piece.isalnum() else "digits"
+        row += [f"{kind}/{named}/{left[-1] if left else ''}", f"{shape}/{kind}/{named}/{left[-1] if left else ''}"]
         row.append(f"next={_shape(pieces[i + 1])[:2] if i + 1 < len(pieces) else after[:1].strip() and 'sign'}")
         rows.append(row)
     return rows
@@ -155,7 +167,17 @@ def strings(text: str) -> list[tuple[int, int]]:
         done = m.end()
         if done - start >= MIN_STRING:
             found.append((start, done))
-    return found
+    known, done = set(found), 0
+    for m in FOLLOWING.finditer(text):
+        start, end = m.span(1)
+        if start < done:
+            continue
+        while start > done and text[start - 1] in JOINED:
+            start -= 1
+        done = end
+        if (start, end) not in known:
+            found.append((start, end))
+    return sorted(found)
 
 
 def _around(text: str, start: int, end: int) -> tuple[str, str]:
@@ -209,11 +231,31 @@ def training_lines(n: int, seed: int) -> list[tuple[str, int, int]]:
         lambda: f"{rng.choice(['commit', 'sha', 'md5', 'checksum'])} {some('0123456789abcdef', rng.choice([32, 40]))}",
         lambda: f"{word()}-{word()}-{some(dig, 3)}",
     )
+    mixed = lambda a, b: some(low, 1) + some(up, 1) + some(low + up, rng.randint(a, b))
+    short = (
+        lambda: some(low, rng.randint(5, 12)),
+        lambda: "".join(some(low, rng.randint(3, 8)).capitalize() for _ in range(rng.randint(1, 4))) + some(low, 3),
+        lambda: some(up, 1) + some(low, 1) + some(dig, 1) + some(low + dig, rng.randint(2, 6)),
+        lambda: mixed(4, 30),
+    )
+    setting = (
+        lambda: f"{rng.choice(keys)}{rng.choice([': ', '=', ' = ', ' '])}{rng.choice(sorted(SAYINGS))}",
+        lambda: f"{rng.choice(keys)} {some(low, rng.randint(3, 10))}",
+        lambda: f"{word()}{rng.choice([': ', '=', ' = '])}{rng.choice([str, str.capitalize])(some(low, rng.randint(4, 12)))}",
+        lambda: f"{word()}{rng.choice([': ', '=', ' = '])}{mixed(4, 12)}",
+    )
     keys = ["password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "auth", "bearer", "access_key", "credential", "private_key"]
     lines = []
-    for _ in range(n):
+    for i in range(n):
         before, after = " ".join(word() for _ in range(rng.randint(0, 5))), " ".join(word() for _ in range(rng.randint(0, 4)))
-        if rng.random() < 0.5:
+        if i % 3 == 0 and rng.random() < 0.5:
+            bearer = rng.random() < 0.2
+            head = f"{before} " + (rng.choice(["Bearer ", "Authorization: Bearer "]) if bearer else rng.choice(["password", "passwd", "pwd", "pass", "secret", "token"]) + rng.choice(["=", " = ", ": ", ' = "', '": "']))
+            value = mixed(10, 38) if bearer else rng.choice(short)()
+            lines.append((f"{head}{value} {after}", len(head), len(head) + len(value)))
+        elif i % 3 == 0:
+            lines.append((f"{before} {rng.choice(setting)()} {after}", 0, 0))
+        elif rng.random() < 0.5:
             key = "" if rng.random() < 0.2 else rng.choice(keys) + rng.choice(["=", " = ", ": ", ' = "', " ", '": "'])
             head, value = f"{before} {key}", rng.choice(secret)()
             lines.append((f"{head}{value} {after}", len(head), len(head) + len(value)))
