@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftgrid.llm import bpe, chat, credentials, language, licenses, packing, passages, quality, simhash
+from driftgrid.llm import alignment, bpe, chat, credentials, language, licenses, packing, passages, quality, records, simhash
+from driftgrid.session import new_run_id, output_dir
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -64,6 +65,21 @@ def encoded(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
     return bpe.round_trip(_read(spark, data_dir, "documents"), path, keep=False)
 
 
+def aligned_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how usual its matches are."""
+    paths = (os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return alignment.align(_read(spark, data_dir, "documents"), *paths, keep=False)
+
+
+def token_records(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents written as files of token ids, and what each record holds when read back."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    folder = output_dir(spark, f"token_records/{new_run_id()}")
+    index = records.write_records(_read(spark, data_dir, "documents"), path, folder)
+    found = records.read_records(records.with_starts(index), folder)
+    return found.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licenses named or noticed in every document, with their places."""
     found = licenses.find_licenses(_read(spark, data_dir, "documents"))
