@@ -1,7 +1,7 @@
 """Token ids as files of length-delimited binary records, with an index for shuffled reads.
 
-A record holds the ids of one document as little-endian unsigned 32-bit integers,
-an end id last. It is framed the way common training loaders read it: the number
+A record holds the ids of one document as little-endian unsigned integers, of 16
+bits if the vocabulary allows it and else of 32, an end id last. It is framed the way common training loaders read it: the number
 of bytes (64 bits), its masked checksum, the ids, their masked checksum; both
 checksums are CRC-32C. The index is a table of its own: document, file, place and
 number of ids of every record, so a reader can take records in any order.
@@ -36,7 +36,7 @@ from driftgrid.llm.crc32c import checksums
 
 END_ID = 0
 HEADER, FOOTER = 12, 4
-INDEX = "part int, file string, doc_id long, offset long, n_tokens long, before long"
+INDEX = "part int, file string, doc_id long, offset long, n_bytes long, n_tokens long, before long"
 #: Characters and bytes that a task handles at once; a longer text goes alone.
 CHARS_AT_ONCE, BYTES_AT_ONCE = 1 << 20, 1 << 22
 
@@ -46,14 +46,16 @@ def masked(crc: np.ndarray) -> np.ndarray:
     return ((crc >> np.uint32(15)) | (crc << np.uint32(17))) + np.uint32(0xA282EAD8)
 
 
-def frames(ids: list[np.ndarray]) -> Iterator[bytes]:
-    """The framed record of each array of ids."""
-    sizes = np.array([len(i) for i in ids], dtype=np.int64)
-    heads = np.stack([4 * sizes, np.zeros_like(sizes)], axis=1).astype("<u4") if len(ids) else np.empty((0, 2), "<u4")
-    head_sums = masked(checksums(heads.ravel(), np.full(len(ids), 2))).tolist()
-    sums = masked(checksums(np.concatenate([*ids, np.empty(0, "<u4")]), sizes)).tolist()
-    for record, head_sum, own_sum in zip(ids, head_sums, sums, strict=True):
-        yield struct.pack("<QI", 4 * len(record), head_sum) + record.tobytes() + struct.pack("<I", own_sum)
+def _sums(data: list[bytes]) -> np.ndarray:
+    """Masked checksums of byte strings of even length."""
+    return masked(checksums(np.frombuffer(b"".join(data), "<u2"), np.array([len(d) // 2 for d in data], dtype=np.int64)))
+
+
+def frames(records: list[bytes]) -> Iterator[bytes]:
+    """The framed form of each record."""
+    heads = [struct.pack("<Q", len(r)) for r in records]
+    for record, head, head_sum, own_sum in zip(records, heads, _sums(heads).tolist(), _sums(records).tolist(), strict=True):
+        yield head + struct.pack("<I", head_sum) + record + struct.pack("<I", own_sum)
 
 
 def grouped(items: Iterable, size, limit: int) -> Iterator[list]:
@@ -86,21 +88,22 @@ def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 def _write_task(ranks_file: bytes, folder: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, part = rank_coder(ranks_file), TaskContext.get().partitionId()
+        kind = np.dtype("<u2" if max(coder.max_token_value, end_id) < 1 << 16 else "<u4")
         store, root = fs.FileSystem.from_uri(folder)
         file, at, before = f"part-{part:05d}-{uuid.uuid4().hex}.tfrecord", 0, 0
         out = None
         for group in grouped(rows(batches), lambda row: len(row[1] or ""), CHARS_AT_ONCE):
             out = out or store.open_output_stream(f"{root}/{file}")
-            ids = [np.append(coder.encode_to_numpy(text or "", disallowed_special=()), np.uint32(end_id)).astype("<u4") for _, text in group]
+            ids = [np.append(coder.encode_to_numpy(text or "", disallowed_special=()), np.uint32(end_id)).astype(kind).tobytes() for _, text in group]
             for frame in frames(ids):
                 out.write(frame)
-            sizes = np.array([len(i) for i in ids], dtype=np.int64)
-            offsets = at + np.cumsum(4 * sizes + HEADER + FOOTER) - (4 * sizes + HEADER + FOOTER)
-            firsts = before + np.cumsum(sizes) - sizes
+            n_bytes = np.array([len(i) for i in ids], dtype=np.int64)
+            framed, n_tokens = n_bytes + HEADER + FOOTER, n_bytes // kind.itemsize
             columns = [pa.array([part] * len(group), pa.int32()), pa.array([file] * len(group)), pa.array([doc_id for doc_id, _ in group], pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(offsets), pa.array(sizes), pa.array(firsts)], names=["part", "file", "doc_id", "offset", "n_tokens", "before"])
-            before += int(sizes.sum())
-            at += int((4 * sizes + HEADER + FOOTER).sum())
+            columns += map(pa.array, (at + np.cumsum(framed) - framed, n_bytes, n_tokens, before + np.cumsum(n_tokens) - n_tokens))
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "file", "doc_id", "offset", "n_bytes", "n_tokens", "before"])
+            before += int(n_tokens.sum())
+            at += int(framed.sum())
         if out:
             out.close()
 
@@ -111,8 +114,8 @@ def write_records(docs: DataFrame, ranks_path: str, folder: str, end_id: int = E
     """Write all documents to ``folder``, which is new, and return the stored index.
 
     The folder is a full path or URI that all executors reach. Record files lie in
-    ``records``, the index (``part``, ``file``, ``doc_id``, ``offset``, ``n_tokens``
-    and ``before``, the number of ids before it in its file) in ``index``.
+    ``records``, the index (``part``, ``file``, ``doc_id``, ``offset``, ``n_bytes``,
+    ``n_tokens`` and ``before``, the number of ids before it in its file) in ``index``.
     """
     spark = docs.sparkSession
     with open(ranks_path, "rb") as f:
@@ -139,32 +142,29 @@ def with_starts(index: DataFrame) -> DataFrame:
 
 
 def _unframed(frames: list[bytes], file: str) -> list[bytes]:
-    """Ids of framed records; fails if a length or a checksum is wrong."""
-    ids = [f[HEADER:-FOOTER] for f in frames]
-    sizes = np.array([len(i) // 4 for i in ids], dtype=np.int64)
-    heads = np.frombuffer(b"".join(f[:HEADER] for f in frames), "<u4").reshape(-1, 3)
-    sums = np.frombuffer(b"".join(f[-FOOTER:] for f in frames), "<u4")
-    lengths = heads[:, 0].astype(np.int64) + (heads[:, 1].astype(np.int64) << 32)
-    own = masked(checksums(np.frombuffer(b"".join(ids), "<u4"), sizes))
-    if (lengths != 4 * sizes).any() or (masked(checksums(heads[:, :2].ravel(), np.full(len(ids), 2))) != heads[:, 2]).any() or (own != sums).any():
+    """Records without their frames; fails if a length or a checksum is wrong."""
+    records, heads = [f[HEADER:-FOOTER] for f in frames], [f[: HEADER - 4] for f in frames]
+    right = zip(frames, records, _sums(heads).tolist(), _sums(records).tolist(), strict=True)
+    if any(f[:HEADER] != struct.pack("<QI", len(r), head_sum) or f[-FOOTER:] != struct.pack("<I", own_sum) for f, r, head_sum, own_sum in right):
         raise ValueError(f"damaged record in {file}")
-    return ids
+    return records
 
 
 def _read_task(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         name, source = None, None
-        for group in grouped(rows(batches), lambda row: 4 * row[2], BYTES_AT_ONCE):
+        for group in grouped(rows(batches), lambda row: row[2], BYTES_AT_ONCE):
             found = []
-            for file, offset, n, *_ in group:
+            for file, offset, n_bytes, *_ in group:
                 if file != name:
                     if source:
                         source.close()
                     name, source = file, store.open_input_file(f"{root}/{file}")
-                found.append(source.read_at(4 * n + HEADER + FOOTER, offset))
-            keys = [pa.array(c, pa.int64()) for c in zip(*(row[3:] for row in group), strict=True)]
-            yield pa.RecordBatch.from_arrays([*keys, pa.array(_unframed(found, name), pa.binary())], names=["doc_id", "start", "ids"])
+                found.append(source.read_at(n_bytes + HEADER + FOOTER, offset))
+            ids = [np.frombuffer(r, f"<u{row[2] // row[3]}").astype("<u4").tobytes() for r, row in zip(_unframed(found, name), group, strict=True)]
+            keys = [pa.array(c, pa.int64()) for c in zip(*(row[4:] for row in group), strict=True)]
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(ids, pa.binary())], names=["doc_id", "start", "ids"])
         if source:
             source.close()
 
@@ -174,6 +174,7 @@ def _read_task(folder: str):
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """``doc_id``, ``start`` and ``ids`` of the records in an index from ``with_starts``, or in any part of it.
 
+    Ids come as little-endian unsigned 32-bit integers, however they are stored.
     Rows are dealt out evenly by place, so each task reads a stretch of a file or two.
     A damaged record fails the read.
     """
@@ -181,5 +182,5 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     records = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/records")
     qualified = records.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(records).toString()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = index.select("file", "offset", "n_tokens", "doc_id", "start").repartitionByRange(parts, "file", "offset").sortWithinPartitions("file", "offset")
+    dealt = index.select("file", "offset", "n_bytes", "n_tokens", "doc_id", "start").repartitionByRange(parts, "file", "offset").sortWithinPartitions("file", "offset")
     return dealt.mapInArrow(_read_task(qualified), "doc_id long, start long, ids binary")

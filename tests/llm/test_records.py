@@ -30,10 +30,10 @@ def plain_checksum(data: bytes) -> int:
 def test_checksums_equal_bitwise_ones():
     assert plain_checksum(b"123456789") == 0xE3069283  # the published check value
     sizes = np.array([1, 2, 63, 64, 65, 128, 129, 1000])
-    words = np.random.default_rng(1).integers(0, 1 << 32, sizes.sum(), dtype=np.uint32)
-    parts = np.split(words, np.cumsum(sizes)[:-1])
-    assert checksums(words, sizes).tolist() == [plain_checksum(p.tobytes()) for p in parts]
-    assert len(checksums(words[:0], sizes[:0])) == 0
+    units = np.random.default_rng(1).integers(0, 1 << 16, sizes.sum(), dtype=np.uint16)
+    parts = np.split(units, np.cumsum(sizes)[:-1])
+    assert checksums(units, sizes).tolist() == [plain_checksum(p.tobytes()) for p in parts]
+    assert len(checksums(units[:0], sizes[:0])) == 0
 
 
 @pytest.fixture()
