@@ -14,6 +14,7 @@ import base64
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from driftgrid.llm.words import WordEncoder, id_bytes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = 1 << 62
+#: Bytes above which a heap finds the next pair faster than a search does.
+LONG_WORD = 100
 
 
 def read_ranks(file: bytes) -> dict[bytes, int]:
@@ -32,10 +35,31 @@ def read_ranks(file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, file.splitlines()))}
 
 
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """What ``merge`` gives, with the pairs in a heap: the time grows little more than the word."""
+    n = len(word)
+    after, before = [*range(1, n + 1), n], [*range(-1, n)]
+    heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := ranks.get(word[i : i + 2])) is not None]
+    heapify(heap)
+    gone = bytearray(n + 1)
+    while heap:
+        _, i, end = heappop(heap)
+        middle = after[i]
+        if gone[i] or middle == n or after[middle] != end:
+            continue
+        gone[middle], after[i], before[end] = 1, end, i
+        for a, b in ((before[i], end), (i, after[end])):
+            if a >= 0 and (a != i or end < n) and (rank := ranks.get(word[a:b])) is not None:
+                heappush(heap, (rank, a, b))
+    return [ranks[word[i : after[i]]] for i in range(n) if not gone[i]]
+
+
 def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one word: merge the pair of lowest rank, the leftmost of equals, while there is one."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) > LONG_WORD:
+        return merge_long(word, ranks)
     parts = [word[i : i + 1] for i in range(len(word))]
     pairs = [ranks.get(a + b, NO_RANK) for a, b in zip(parts, parts[1:], strict=False)]
     while pairs and (lowest := min(pairs)) != NO_RANK:

@@ -20,16 +20,41 @@ RARE_BITS, COMMON_BITS = 7, 4
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], dtype=np.uint32)
 
 
-def gear_hash(points: np.ndarray) -> np.ndarray:
-    """Rolling hash at every code point: the gear value of each of the last 32, shifted by its age."""
-    h = GEAR[(points ^ (points >> 8)) & 255]
-    for shift in (1, 2, 4, 8, 16):
+def gear_hash(points: np.ndarray, window: int = 32) -> np.ndarray:
+    """Rolling hash at every code point: the gear value of each of the last ones, shifted by its age.
+
+    ``window``, how many count, is a power of two, 32 at most.
+    """
+    h, shift = GEAR[(points ^ (points >> 8)) & 255], 1
+    while shift < window:
         older = h[:-shift] << np.uint32(shift)
         h = h.copy()
         h[shift:] += older
+        shift *= 2
     return h
 
 
+def nearby_ends(text: str, radius: int, window: int = 8) -> list[int]:
+    """Ends of chunks that close where the hash is the lowest within ``radius`` code points, and at the text's end.
+
+    Such a cut depends on ``window + radius`` code points before it and ``radius``
+    after it only, so texts that share a passage share the cuts inside it, without
+    the need to fall into step first.
+    """
+    n = len(text)
+    if not n:
+        return []
+    low = h = gear_hash(np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32), window)
+    low = np.concatenate([np.full(radius, 0xFFFFFFFF, dtype=np.uint32), low, np.full(radius, 0xFFFFFFFF, dtype=np.uint32)])
+    width, size = 2 * radius + 1, 1
+    while size < width:
+        step = min(size, width - size)
+        low = np.minimum(low[:-step], low[step:])
+        size += step
+    ends = (np.flatnonzero(h == low) + 1).tolist()
+    return ends if ends[-1] == n else [*ends, n]
+
+
 def chunk_ends(text: str) -> list[int]:
     """End of every chunk of the text, in code points."""
     n = len(text)

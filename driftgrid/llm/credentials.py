@@ -25,7 +25,9 @@ import math
 import random
 import re
 import string
+from bisect import bisect_left
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -43,6 +45,7 @@ KINDS = ("assign", "access", "hex", "crf")
 FINDING = "kind string, start int, end int, secret_start int"
 
 JOINED = frozenset(string.ascii_letters + string.digits + "+/_.=~@-")
+RUN = re.compile(r"[A-Za-z0-9+/_.=~@-]+")
 FROM_DIGIT = re.compile(r"[0-9][A-Za-z0-9+/_.=~@-]*")
 PIECE = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]")
 WORD = re.compile(r"[A-Za-z]+|[:=(+/#]")
@@ -55,7 +58,7 @@ PASS_WORDS = frozenset("password passwd pwd pass secret token apikey bearer cred
 #: Words that stand where a password would, but say something about it.
 SAYINGS = frozenset("string required optional false hidden empty unknown reset changed expired invalid missing default value field input please enter forgot text number none null true bearer basic".split())
 FOLLOWING = re.compile(
-    rf"""(?:[:=]|(?<![a-z])(?:{"|".join(sorted(KEY_WORDS, key=len, reverse=True))})(?![a-z]))["']?\s{{0,3}}[:=]?\s{{0,3}}["']?(?=([a-z0-9][a-z0-9+/_.=~@-]{{4,}}))""",
+    rf"""(?:[:=]|(?<![a-z])(?:{"|".join(sorted(KEY_WORDS, key=len, reverse=True))})(?![a-z]))["']?\s{{0,3}}[:=]?\s{{0,3}}["']?(?=[a-z0-9][a-z0-9+/_.=~@-]{{4}})""",
     re.ASCII | re.IGNORECASE,
 )
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -93,11 +96,11 @@ def features(pieces: list[str], before: str, after: str, assigns: bool) -> list[
     rows = []
     for i, piece in enumerate(pieces):
         shape, size = _shape(piece), min(len(piece) // 4, 9)
-        left = [*context, *(_word_class(p) for p in pieces[:i])][-3:]
+        left = [*context, *(_word_class(p) for p in pieces[max(0, i - 3) : i])][-3:]
         near = "key" in left
         row = ["bias", f"shape={shape}", f"size={size}", f"{shape}/{size}", f"{shape}/{size}/{near}", f"file={file}/{near}", f"last={left[-1] if left else ''}"]
         row += [f"left={w}" for w in set(left)]
-        named = any(w.lower() in PASS_WORDS for w in [*words, *pieces[:i]][-3:])
+        named = any(w.lower() in PASS_WORDS for w in [*words, *pieces[max(0, i - 3) : i]][-3:])
         kind = "saying" if piece.lower() in SAYINGS else "alpha" if piece.isalpha() else "sign" if len(piece) == 1 and not piece.isalnum() else "digits"
         row += [f"{kind}/{named}/{left[-1] if left else ''}", f"{shape}/{kind}/{named}/{left[-1] if left else ''}"]
         row.append(f"next={_shape(pieces[i + 1])[:2] if i + 1 < len(pieces) else after[:1].strip() and 'sign'}")
@@ -169,9 +172,9 @@ def strings(text: str) -> list[tuple[int, int]]:
             found.append((start, done))
     known, done = set(found), 0
     for m in FOLLOWING.finditer(text):
-        start, end = m.span(1)
-        if start < done:
+        if (start := m.end()) < done:
             continue
+        end = RUN.match(text, start).end()
         while start > done and text[start - 1] in JOINED:
             start -= 1
         done = end
@@ -290,7 +293,8 @@ def findings(text: str | None, tagger: SecretTagger) -> list[tuple[str, int, int
         return []
     base = patterns(text)
     taken = sorted((a, b) for _, a, b, _ in base)
-    more = [("crf", a, b, a) for a, b in tagged(text, tagger) if not any(x < b and a < y for x, y in taken)]
+    starts, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max, initial=0))
+    more = [("crf", a, b, a) for a, b in tagged(text, tagger) if reach[bisect_left(starts, b)] <= a]
     return sorted(base + more, key=lambda f: (f[1], KINDS.index(f[0])))
 
 

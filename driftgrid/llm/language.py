@@ -18,23 +18,25 @@ that sorts first. Rows are judged one by one, so repeated rows get equal answers
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 BUCKETS = 1 << 14
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+#: Words whose letters are looked up at once, so that a very long text takes little memory.
+WORDS_AT_ONCE = 1 << 15
 #: Log-likelihood that one more language must add, times the log of the number of words.
 PENALTY = 3.0
 SMOOTHING = 0.5
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 SPACE = 32
 #: Bytes that stand for themselves: ASCII letters and all parts of longer characters.
 LETTERS_ONLY = np.array([b if b >= 128 or chr(b).isalpha() else SPACE for b in range(256)], dtype=np.uint8)
@@ -104,10 +106,16 @@ class LanguageModel:
         total = (like * share[doc]).sum(axis=1)
         return share, np.add.reduceat(np.log(total), starts)
 
+    def _word_likelihoods(self, code: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Sum of the letters' log-likelihoods for each word and language."""
+        ends = np.append(starts[WORDS_AT_ONCE::WORDS_AT_ONCE], len(code))
+        parts = zip(range(0, len(starts), WORDS_AT_ONCE), ends, strict=True)
+        return np.concatenate([np.add.reduceat(self.table[code[starts[i] : end]], starts[i : i + WORDS_AT_ONCE] - starts[i], axis=0) for i, end in parts])
+
     def _mixtures(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Language proportions of texts that each hold a word, and whether any language explains them."""
         code, starts, n = letter_trigrams(texts)
-        words = np.add.reduceat(self.table[code], starts, axis=0)
+        words = self._word_likelihoods(code, starts)
         doc = np.repeat(np.arange(len(texts)), n)
         first = np.cumsum(n) - n
         best = words.max(axis=1, keepdims=True)

@@ -5,16 +5,19 @@ place, in the document with the smallest id that holds it or further up in the
 same text, is taken out, at whole words. Shorter ones stay, so that common
 phrases and lines do no harm to a document.
 
-Passages are found by seeds, strings of half that length: in any ``min_chars``
-characters the one with the lowest hash is a seed, so equal passages share at
-least one wherever they stand. Seeds that meet an earlier place form a run, and both ends of a run
-are then extended character by character against the text at that place.
+Texts are cut into chunks where a gear hash is the lowest in its neighbourhood.
+Equal passages have equal cuts inside, whatever stands before them, so insertions
+shift nothing and chunks with one digest give repeats away. Chunks that meet an
+earlier place one after the other form a run, and both ends of a run are then
+extended character by character against the text at that place. A repeat that
+holds no whole chunk stays; from some 250 characters on that hardly happens.
 
 Every character taken out has its equal in an earlier place, so no text is lost
 altogether.
 
-Defined results: a null text stays null, an empty one empty. Rows that repeat a
-document id are one document. A text that repeats as a whole becomes empty.
+Defined results: a null text stays null, an empty one empty. Rows that agree in id
+and text are one document; others that repeat an id are documents of their own.
+Rows without an id are left alone. A text that repeats as a whole becomes empty.
 Repeats that follow each other without a gap count as one passage.
 """
 
@@ -30,87 +33,73 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftgrid.llm.chunking import digests, nearby_ends
 from driftgrid.session import checkpointed
 
 MIN_CHARS = 120
+#: A chunk ends where the hash is the lowest among so many characters on either side.
+RADIUS = 24
+#: How far a run is extended beyond its chunks at either end.
+REACH = 200
 SPACE = re.compile(r"\s")
-#: Odd multipliers of the rolling hash; the second is the inverse of the first.
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
-MIX = np.uint64(0xD6E8FEB86659FD93)
-
-
-def seed_chars(min_chars: int) -> int:
-    """Length of a seed: neighbouring ones in a shared passage always touch."""
-    return min_chars // 2 + 1
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * MIX
-    return x ^ (x >> np.uint64(32))
-
-
-def seeds(text: str, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and 64-bit digest of each seed of the text."""
-    n, k = len(text), seed_chars(min_chars)
-    if n < max(min_chars, k):
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
-    points = _mixed(np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64) + MIX)
-    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(points * np.cumprod(np.full(n, BASE, dtype=np.uint64)))])
-    digests = _mixed((sums[k:] - sums[:-k]) * np.cumprod(np.full(n - k + 1, INVERSE, dtype=np.uint64)))
-    low = (digests >> np.uint64(32) << np.uint64(32)) | np.arange(len(digests), dtype=np.uint64)
-    width, size = max(min_chars - k + 1, 1), 1
-    while size < width:
-        step = min(size, width - size)
-        low = np.minimum(low[:-step], low[step:])
-        size += step
-    at = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    at = at[np.concatenate([[True], at[1:] != at[:-1]])]
-    return at, digests[at]
-
-
-def _seed_task(min_chars: int):
+
+
+def chunks(text: str | None, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, length and 64-bit digest of each chunk of a text that is long enough to hold a repeat."""
+    ends = nearby_ends(text, RADIUS) if text and len(text) >= min_chars else []
+    marks = np.array(digests(text, ends), dtype=np.uint64) if ends else np.empty(0, dtype=np.uint64)
+    starts = np.array([0, *ends[:-1]][: len(ends)], dtype=np.int64)
+    return starts, np.array(ends, dtype=np.int64) - starts, marks
+
+
+def _chunk_task(min_chars: int):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per seed, the first of each digest in a text."""
+        """One row per chunk, the first of each digest in a text."""
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 part = batch.slice(begin, 500)
-                ids, places, marks = [], [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.uint64)]
-                for text in part.column(1).to_pylist():
-                    at, digests = seeds(text, min_chars)
-                    digests, first = np.unique(digests, return_index=True)
+                counts, places, sizes, marks = [], [], [], []
+                for text in part.column(2).to_pylist():
+                    at, size, found = chunks(text, min_chars)
+                    found, first = np.unique(found, return_index=True)
+                    counts.append(len(first))
                     places.append(at[first])
-                    marks.append(digests)
-                    ids.append(len(first))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(part.column(0).to_numpy(), ids)), pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(marks).view(np.int64))],
-                    names=["doc_id", "at", "digest"],
-                )
+                    sizes.append(size[first])
+                    marks.append(found)
+                keys = [pa.array(np.repeat(part.column(i).to_numpy(), counts)) for i in (0, 1)]
+                values = [np.concatenate(places).astype(np.int32), np.concatenate(sizes).astype(np.int32), np.concatenate(marks).view(np.int64)]
+                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, values)], names=["doc_id", "version", "at", "size", "digest"])
 
     return task
 
 
+def _versions(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``version``, which tells texts with one id apart, and ``text``."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
+
+
 def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """First and last seed of every run that an earlier document holds too, with the text around the seed there."""
-    k = seed_chars(min_chars)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    found = checkpointed(texts.mapInArrow(_seed_task(min_chars), "doc_id long, at int, digest long"))
-    owners = found.groupBy("digest").agg(F.min(F.struct("doc_id", "at")).alias("owner"), F.max("doc_id").alias("last")).where("owner.doc_id < last")
-    owners = owners.select("digest", F.col("owner.doc_id").alias("owner"), F.col("owner.at").alias("owner_at"))
-    along = Window.partitionBy("doc_id").orderBy("at")
-    elsewhere = found.join(owners, "digest").where("doc_id <> owner").select("doc_id", "at", "owner", "owner_at")
-    ends = elsewhere.withColumns({
-        "opens": F.coalesce(F.col("at") > F.lag("at").over(along) + k, F.lit(True)),
-        "closes": F.coalesce(F.lead("at").over(along) > F.col("at") + k, F.lit(True)),
-    })
-    ends = checkpointed(ends.where("opens or closes"))
-
-    places = ends.groupBy("owner").agg(F.collect_set("owner_at").alias("places"))
-    before = lambda at: F.col("text").substr(F.greatest(at - min_chars, F.lit(0)) + 1, F.least(at, F.lit(min_chars)))
-    after = lambda at: F.col("text").substr(at + k + 1, F.lit(min_chars))
-    around = F.transform("places", lambda at: F.struct(at.alias("owner_at"), before(at).alias("before"), after(at).alias("after")))
-    beside = texts.join(places, F.col("doc_id") == F.col("owner")).select("owner", F.inline(around))
-    return ends.join(beside, ["owner", "owner_at"]).select("doc_id", "at", "opens", "closes", "before", "after")
+    """First and last chunk of every run that an earlier document holds too, with the text around the chunk there."""
+    texts = _versions(docs).where("doc_id is not null and text is not null")
+    found = checkpointed(texts.mapInArrow(_chunk_task(min_chars), "doc_id long, version long, at int, size int, digest long"))
+    owners = found.groupBy("digest").agg(F.min(F.struct("doc_id", "version", "at")).alias("owner"), F.max(F.struct("doc_id", "version")).alias("last"))
+    own = F.struct("owner.doc_id", "owner.version")
+    owners = owners.where(own < F.col("last")).select("digest", own.alias("owner"), F.col("owner.at").alias("owner_at"))
+    along = Window.partitionBy("doc_id", "version").orderBy("at")
+    elsewhere = found.join(owners, "digest").where(F.struct("doc_id", "version") != F.col("owner"))
+    ends = elsewhere.select(
+        "doc_id", "version", "at", "size", "owner", "owner_at",
+        F.coalesce(F.col("at") > F.lag(F.col("at") + F.col("size")).over(along), F.lit(True)).alias("opens"),
+        F.coalesce(F.lead("at").over(along) > F.col("at") + F.col("size"), F.lit(True)).alias("closes"),
+    )
+    ends = checkpointed(ends.where("opens or closes").withColumns({"owner": F.col("owner.doc_id"), "owner_version": F.col("owner.version")}))
+
+    places = ends.groupBy("owner", "owner_version").agg(F.collect_set(F.struct("owner_at", "size")).alias("places"))
+    before = lambda at: F.col("text").substr(F.greatest(at - REACH, F.lit(0)) + 1, F.least(at, F.lit(REACH)))
+    after = lambda end: F.col("text").substr(end + 1, F.lit(REACH))
+    around = F.transform("places", lambda p: F.struct(p["owner_at"].alias("owner_at"), p["size"].alias("size"), before(p["owner_at"]).alias("before"), after(p["owner_at"] + p["size"]).alias("after")))
+    beside = texts.join(places, (F.col("doc_id") == F.col("owner")) & (F.col("version") == F.col("owner_version"))).select("owner", "owner_version", F.inline(around))
+    return ends.join(beside, ["owner", "owner_version", "owner_at", "size"]).select("doc_id", "version", "at", "size", "opens", "closes", "before", "after")
 
 
 def _shared_after(text: str, source: str) -> int:
@@ -125,32 +114,32 @@ def _shared_before(text: str, source: str) -> int:
 
 def repeats_within(text: str, min_chars: int) -> list[tuple[int, int]]:
     """Spans that stand further up in the same text."""
-    k = seed_chars(min_chars)
-    at, digests = seeds(text, min_chars)
-    _, first, which = np.unique(digests, return_index=True, return_inverse=True)
+    at, sizes, marks = chunks(text, min_chars)
+    _, first, which = np.unique(marks, return_index=True, return_inverse=True)
     source = at[first][which]
-    again = at - source >= k
-    at, source = at[again], source[again]
+    again = at > source
+    at, ends, source = at[again], (at + sizes)[again], source[again]
     if not len(at):
         return []
-    gaps = np.flatnonzero(np.diff(at) > k)
+    gaps = np.flatnonzero(at[1:] > ends[:-1])
     out = []
     for i, j in zip([0, *(gaps + 1)], [*gaps, len(at) - 1], strict=True):
-        a, x, b, y = int(at[i]), int(source[i]), int(at[j]) + k, int(source[j]) + k
-        a -= _shared_before(text[max(a - min_chars, 0) : a], text[max(x - min_chars, 0) : x])
-        out.append((a, b + _shared_after(text[b : b + min_chars], text[y : y + min_chars])))
+        a, x, b = int(at[i]), int(source[i]), int(ends[j])
+        y = int(source[j]) + b - int(at[j])
+        a -= _shared_before(text[max(a - REACH, 0) : a], text[max(x - REACH, 0) : x])
+        out.append((a, b + _shared_after(text[b : b + REACH], text[y : y + REACH])))
     return out
 
 
-def extended(text: str, ends: list, min_chars: int) -> list[tuple[int, int]]:
-    """Spans of the runs whose first and last seeds are given."""
-    k, out, a = seed_chars(min_chars), [], 0
+def extended(text: str, ends: list) -> list[tuple[int, int]]:
+    """Spans of the runs whose first and last chunks are given."""
+    out, a = [], 0
     for e in sorted(ends, key=lambda e: (e["at"], e["closes"])):
-        at = e["at"]
+        at, end = e["at"], e["at"] + e["size"]
         if e["opens"]:
-            a = at - _shared_before(text[max(at - min_chars, 0) : at], e["before"])
+            a = at - _shared_before(text[max(at - REACH, 0) : at], e["before"])
         if e["closes"]:
-            out.append((a, at + k + _shared_after(text[at + k : at + k + min_chars], e["after"])))
+            out.append((a, end + _shared_after(text[end : end + REACH], e["after"])))
     return out
 
 
@@ -178,11 +167,13 @@ def passages(text: str, spans: list[tuple[int, int]], min_chars: int) -> list[tu
 
 
 def _without(text: Column, runs: Column, min_chars: int) -> Column:
+    """The cut texts. Marked as non-deterministic, so that Spark does not cut once more for a filter on the result."""
+
     @F.pandas_udf("text string, n_passages int, n_removed long")
     def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
         rows = []
         for text, ends in zip(texts, runs, strict=True):
-            spans = repeats_within(text, min_chars) + extended(text, [] if ends is None else ends, min_chars) if text else []
+            spans = repeats_within(text, min_chars) + extended(text, [] if ends is None else ends) if text else []
             gone = passages(text, spans, min_chars) if spans else []
             if gone:
                 ends = [0, *(b for _, b in gone)]
@@ -192,7 +183,7 @@ def _without(text: Column, runs: Column, min_chars: int) -> Column:
                 rows.append((text, 0, 0))
         return pd.DataFrame(rows, columns=["text", "n_passages", "n_removed"])
 
-    return cut(text, runs)
+    return cut.asNondeterministic()(text, runs)
 
 
 def remove_repeats(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -200,7 +191,7 @@ def remove_repeats(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
     ``cut`` holds ``text``, ``n_passages`` and ``n_removed`` (characters).
     """
-    ends = F.collect_set(F.struct("at", "opens", "closes", "before", "after"))
-    runs = repeated_runs(docs, min_chars).groupBy("doc_id").agg(ends.alias("runs"))
-    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
-    return whole.join(runs, "doc_id", "left").select("doc", _without(F.col("doc.text"), F.col("runs"), min_chars).alias("cut"))
+    ends = F.collect_set(F.struct("at", "size", "opens", "closes", "before", "after"))
+    runs = repeated_runs(docs, min_chars).groupBy("doc_id", "version").agg(ends.alias("runs"))
+    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
+    return whole.join(runs, ["doc_id", "version"], "left").select("doc", _without(F.col("doc.text"), F.col("runs"), min_chars).alias("cut"))

@@ -3,7 +3,8 @@
 Two histograms describe a text: how its characters fall into classes (small and
 other letters, capitals, digits, signs), and how its words fall on the
 commonest short words of its language. Both are compared with the same
-histograms over all documents of the language by the Jensen-Shannon distance.
+histograms over the documents of the language by the Jensen-Shannon distance; each
+reference is made of all documents that are long enough to be judged by it.
 A text that is far off in either is rejected, but only if it is long enough for
 the histogram to mean something. How far is too far for words depends on the
 language: the limit lies between the median distance of its documents and that
@@ -119,10 +120,13 @@ def judge(docs: DataFrame) -> DataFrame:
     bins = F.concat("common", F.array(F.col("n_words") - F.aggregate("common", F.lit(0).cast("long"), lambda a, x: a + x)))
     shared = counted.withColumns({"classes": _shares(classes, F.col("word_chars")), "bins": _shares(bins, F.col("n_words"))})
 
-    def mean(column: str, n: int) -> Column:
-        return F.array(*(F.coalesce(F.avg(F.when(F.col("n_words") >= MIN_WORDS_JUDGED, F.get(column, F.lit(i)))), F.lit(0.0)) for i in range(n)))
+    def mean(column: str, n: int, judged: Column) -> Column:
+        return F.array(*(F.coalesce(F.avg(F.when(judged, F.get(column, F.lit(i)))), F.lit(0.0)) for i in range(n)))
 
-    usual = shared.groupBy("lang").agg(mean("classes", 4).alias("usual_classes"), mean("bins", COMMON_WORDS + 1).alias("usual_bins"))
+    usual = shared.groupBy("lang").agg(
+        mean("classes", 4, F.col("word_chars") >= MIN_CHARS_JUDGED).alias("usual_classes"),
+        mean("bins", COMMON_WORDS + 1, F.col("n_words") >= MIN_WORDS_JUDGED).alias("usual_bins"),
+    )
     usual = usual.withColumn("usual_bins", F.slice("usual_bins", 1, F.size(F.coalesce(own[F.col("lang")], F.array().cast("array<string>"))) + 1))
     compared = shared.join(F.broadcast(usual), "lang").select(
         "*", js_distance(F.col("classes"), F.col("usual_classes")).alias("class_distance"), js_distance(F.col("bins"), F.col("usual_bins")).alias("word_distance")

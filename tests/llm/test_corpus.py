@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -144,3 +145,19 @@ def test_pipeline_stages_keep_clean_documents(spark, data_root, tokenizer_dir):
     kept = rows.count()
     assert 0.8 * docs.count() < kept < n and rows.where("text is null").count() == 0
     assert corpus_pipeline.STAGES[-1][1](spark, rows, data_root).select("doc_id").distinct().count() == kept
+
+
+def test_long_words_merge_like_short_ones():
+    rng = random.Random(2)
+    alphabet = [bytes([b]) for b in range(256)]
+    ranks = {t: i for i, t in enumerate(alphabet)}
+    for _ in range(600):
+        ranks.setdefault(rng.choice([t for t in ranks if len(t) < 5 and t[0] < 110 and t[0] > 96] or alphabet) + bytes([rng.randrange(97, 101)]), len(ranks))
+    for n in [*range(2, 60), 99, 100]:
+        word = bytes(rng.choices(b"abcd", k=n))
+        if word not in ranks:
+            assert bpe.merge_long(word, ranks) == bpe.merge(word, ranks)
+    began = time.process_time()
+    tokens = {i: t for t, i in ranks.items()}
+    assert b"".join(map(tokens.get, bpe.merge(b"abcd" * 250_000, ranks))) == b"abcd" * 250_000
+    assert time.process_time() - began < 60
