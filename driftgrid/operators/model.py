@@ -64,20 +64,22 @@ class ForestScorer:
 
     With no positive label every probability is 0, and with only positive
     labels every probability is 1. The forest draws its samples partition by
-    partition, so training rows are dealt to a fixed number of partitions and
-    sorted there: with one seed, runs repeat exactly on any cluster.
+    partition, so training rows are dealt to a number of partitions that depends on
+    their own number only and sorted there: with one seed, runs repeat exactly on any cluster.
     """
 
     def __init__(self, feature: str = "larvae_density", label: str = "high_catch", seed: int = 17,
-                 num_trees: int = 100, max_depth: int = 12, max_bins: int = 256, partitions: int = 32):
-        self.feature, self.label, self.partitions = feature, label, partitions
+                 num_trees: int = 100, max_depth: int = 12, max_bins: int = 256, rows_per_partition: int = 20_000):
+        self.feature, self.label, self.rows_per_partition = feature, label, rows_per_partition
         self.params = dict(seed=seed, numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins)
 
-    def fit(self, train: DataFrame) -> PipelineModel:
+    def fit(self, train: DataFrame, rows: int | None = None) -> PipelineModel:
+        """The fitted forest; ``rows`` is the number of training rows if it is known."""
+        rows = train.count() if rows is None else rows
         # Sums of doubles differ in their last digits with the order of addition: rows are dealt by their
         # other columns, which also spreads a common density, and the density is rounded.
         exact = [c for c, kind in train.dtypes if kind not in ("double", "float")]
-        data = (train.repartition(self.partitions, *exact)
+        data = (train.repartition(1 + rows // self.rows_per_partition, *exact)
                 .select(F.round(self.feature, 9).alias(self.feature), F.col(self.label).cast("double").alias("label_value"))
                 .sortWithinPartitions(self.feature, "label_value"))
         assembler = VectorAssembler(inputCols=[self.feature], outputCol="features_vec")
@@ -100,7 +102,7 @@ class ForestScorer:
             return target.withColumn("probability", F.lit(0.0))
         if pos == n:
             return target.withColumn("probability", F.lit(1.0))
-        return self.apply(self.fit(train), target)
+        return self.apply(self.fit(train, n), target)
 
 
 class MinMaxScorer:

@@ -32,7 +32,7 @@ _OFFSETS_3D = list(itertools.product((-1, 0, 1), repeat=3))
 _OFFSETS_2D = list(itertools.product((-1, 0, 1), repeat=2))
 
 # Radii (km) tried in turn by the nearest-record search; the last covers the sphere.
-NEAREST_LADDER_KM = (50.0, 200.0, 800.0, 3200.0, 20040.0)
+NEAREST_LADDER_KM = (50.0, 400.0, 20040.0)
 # Cell sides (degrees) tried in turn by the nearest-zone search before the full extent.
 NEAREST_LADDER_DEG = (0.25, 1.0, 4.0, 16.0)
 
@@ -148,8 +148,10 @@ def nearest_record(queries: DataFrame, targets: DataFrame, order: str, payload:
     remaining = checkpointed(queries.select("q_lat", "q_lon").distinct())
     found = []
     cols = [order, *[c for c in payload if c != order]]
+    targets = checkpointed(targets.select("t_lat", "t_lon", *cols))
+    small = is_small(targets, BROADCAST_ROW_LIMIT // len(targets.columns))
     for i, r in enumerate(ladder_km):
-        pairs = radius_pairs(remaining, targets, r)
+        pairs = radius_pairs(remaining, targets, r, broadcast_targets=small)
         hit = checkpointed(_nearest_of(pairs, "distance_km", order, cols))
         found.append(hit)
         if i < len(ladder_km) - 1:

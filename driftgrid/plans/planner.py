@@ -18,28 +18,33 @@ from driftgrid.functions.labels import (clamp, five_class, normalize_yield, pct_
 from driftgrid.operators import ingest, insights as ins, planner as pl, spatial
 from driftgrid.session import checkpointed, output_dir
 from driftgrid.sources import schemas, sinks
-from driftgrid.sources.tables import read_forecast_json_checked, read_parquet_or_empty, read_table, table_path
+from driftgrid.sources.tables import read_forecast_json_checked, read_parquet_or_empty, read_parquet_whole, read_table, table_path
 
 
 def load_forecast_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Typed forecast records from ``path`` and a one-row count of skipped records.
+    """Typed forecast records from ``path``, and one row with the source's ``state`` and its records read and skipped.
 
-    A missing source gives no rows; a damaged one fails, since part of the records would go unnoticed.
+    A source is loaded whole or not at all: a missing or damaged one gives no rows.
     """
-    raw = read_parquet_or_empty(spark, path, schemas.FORECAST_RECORDS)
-    skipped = raw.agg(F.count_if(F.col("lat").isNull() | F.col("lon").isNull()).alias("skipped"),
-                      F.count(F.lit(1)).alias("read"))
-    return ingest.typed_forecasts(raw), skipped
+    raw, state = read_parquet_whole(spark, path, schemas.FORECAST_RECORDS)
+    report = raw.agg(F.lit(state).alias("state"), F.count_if(F.col("lat").isNull() | F.col("lon").isNull()).alias("skipped"),
+                     F.count(F.lit(1)).alias("read"))
+    return ingest.typed_forecasts(raw), report
+
+
+def _typed(spark: SparkSession, path: str) -> DataFrame:
+    """Typed records straight from the source; a missing one gives no rows, a damaged one fails the job."""
+    return ingest.typed_forecasts(read_parquet_or_empty(spark, path, schemas.FORECAST_RECORDS))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_forecast_records(spark, table_path(data_dir, "forecast_records"))[0]
+    return _typed(spark, table_path(data_dir, "forecast_records"))
 
 
 def forecast_records_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed forecast records; the count of skipped records is written alongside."""
-    records, skipped = load_forecast_records(spark, table_path(data_dir, "forecast_records"))
-    skipped.write.mode("overwrite").json(f"{output_dir(spark, 'forecast_records_load', out_dir)}/skipped")
+    """Typed forecast records; the source's state and the count of skipped records are written alongside."""
+    records, report = load_forecast_records(spark, table_path(data_dir, "forecast_records"))
+    report.write.mode("overwrite").json(f"{output_dir(spark, 'forecast_records_load', out_dir)}/skipped")
     return records.select(*ingest.FORECAST_COLUMNS)
 
 
@@ -281,7 +286,7 @@ def fresh_recommendations(spark: SparkSession, data_dir: str, out_dir: str | Non
     catch = read_table(spark, data_dir, "catch_records")
     rebuilt = forecast.as_forecast_records(forecast.build_intelligence(larvae, catch, scorer))
     rebuilt.write.mode("overwrite").parquet(f"{out}/forecast_records")
-    records = load_forecast_records(spark, f"{out}/forecast_records")[0]
+    records = _typed(spark, f"{out}/forecast_records")
     recs, _ = recommend_requests(spark, _trip_requests(spark, data_dir), records, f"{out}/planner")
     return recs.select("request_id", "rank", "species", "region_id", "lat", "lon", "confidence", "yield",
                        "yield_level", "fish_month_str", "seasonal_score", "score", "tier")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from driftgrid.session import checkpointed
 from driftgrid.sources import schemas
 
 
@@ -36,6 +38,25 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) ->
         raise
 
 
+def read_parquet_whole(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, str]:
+    """A copy of the Parquet at ``path``, and ``ok``, ``missing`` or ``damaged``.
+
+    The rows are read once and kept, so what is returned has been read in full.
+    Where any file cannot be read, there are no rows; other failures are raised.
+    """
+    nothing = spark.createDataFrame([], schema)
+    try:
+        return checkpointed(spark.read.schema(schema).parquet(path)), "ok"
+    except AnalysisException as e:
+        if is_missing(e):
+            return nothing, "missing"
+        raise
+    except Py4JJavaError as e:
+        if "[FAILED_READ_FILE" in str(e.java_exception):
+            return nothing, "damaged"
+        raise
+
+
 def read_catch_csv(spark: SparkSession, path: str) -> DataFrame:
     """Catch sheets as CSV, one file or a folder of them, each with a header line.
 

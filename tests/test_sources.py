@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -84,13 +85,13 @@ def test_json_lines_are_read_whole_or_not_at_all(spark, out_dir):
         read_forecast_json(spark, path).collect()
 
 
-def test_damaged_parquet_is_not_skipped(spark, out_dir):
+def test_a_damaged_source_gives_no_rows_and_a_report(spark, out_dir):
     path = os.path.join(out_dir, "records")
     spark.createDataFrame([(i,) for i in range(8)], "row_ord long").repartition(2).write.parquet(path)
     with open(os.path.join(path, "part-damaged.parquet"), "w") as fh:
         fh.write("not a table")
-    with pytest.raises(Exception):
-        load_forecast_records(spark, path)[0].collect()
+    records, report = load_forecast_records(spark, path)
+    assert records.collect() == [] and report.first().asDict() == {"state": "damaged", "skipped": 0, "read": 0}
 
 
 def test_unreadable_manifest_is_not_an_empty_store(spark, out_dir):
@@ -127,3 +128,15 @@ def test_intermediate_copies_are_removed(spark, out_dir):
     spark.range(3).write.parquet(f"{out_dir}/result")
     assert session.remove_copies(spark) >= 1 and session.remove_copies(spark) == 0
     assert not os.path.exists(path) and spark.read.parquet(f"{out_dir}/result").count() == 3
+
+
+def test_plan_texts_cannot_break_or_add_lines(spark):
+    """Made-up names that try to end the event and the line."""
+    bad = "Z-1\r\nEND:VEVENT\rX:1;2,3"
+    row = (1, 1, bad, f"fish{bad}", dt.date(2030, 1, 2), dt.date(2030, 1, 4), 0.5, 0.7, 0.8)
+    plan = spark.createDataFrame([row], "request_id long, rank int, zone_id string, species string, window_start date, window_end date, expected double, yield double, confidence double")
+    text = exports.plan_calendars(plan).first()["document"]
+    lines = text.replace("\r\n", "\n").split("\n")
+    assert "\r" not in "".join(lines) and lines.count("END:VEVENT") == lines.count("BEGIN:VEVENT") == 1
+    names = [line.split(":")[0] for line in lines if line]
+    assert "X" not in names and names.count("UID") == names.count("SUMMARY") == 1
