@@ -1,4 +1,4 @@
-"""Incremental jobs: the mergeable monthly series and the two event streams."""
+"""Incremental jobs: the mergeable monthly series and the event streams."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from driftgrid.session import new_run_id, output_dir
 from driftgrid.sources import schemas
 from driftgrid.sources.tables import read_table
-from driftgrid.streaming import saved_lists, series
+from driftgrid.streaming import saved_lists, series, sessions
 
 
 def monthly_series_upsert(spark: SparkSession, data_dir: str, cutoff=None, out_dir: str | None = None) -> DataFrame:
@@ -44,3 +44,13 @@ def saved_items_stream(spark: SparkSession, source_dir: str, out_dir: str | None
     saved_lists.stream_saved_lists(spark, source_dir, f"{root}/table", f"{root}/checkpoint",
                                    schemas.SAVED_ITEM_EVENTS)
     return saved_lists.current_lists(spark, f"{root}/table")
+
+
+def saved_list_sessions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the session stream over the event files in ``source_dir``; bursts of changes per user.
+
+    With the same ``out_dir`` a later run takes up the new files only.
+    """
+    root = out_dir or f"{output_dir(spark, 'saved_list_sessions')}/{new_run_id()}"
+    sessions.stream_sessions(spark, source_dir, f"{root}/table", f"{root}/checkpoint", schemas.SAVED_ITEM_EVENTS)
+    return sessions.current_sessions(spark, f"{root}/table")

@@ -5,9 +5,12 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+from collections import Counter
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from driftgrid.functions.grid import cell_key, grid_round
 from driftgrid.operators import model
 from driftgrid.plans import forecast, observations, planner, streams, surface
 from driftgrid.sources import schemas
@@ -176,3 +179,81 @@ def test_forest_does_not_depend_on_partitions(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert runs[0] == runs[1]
+
+
+def test_approximate_median_is_near_the_middle(spark, small_dir):
+    rows = forecast.approx_median_label(spark, small_dir).where("catch_avg is not null").collect()
+    q, = {r.q for r in rows}
+    below, upto = sum(r.catch_avg < q for r in rows), sum(r.catch_avg <= q for r in rows)
+    assert below <= 0.5001 * len(rows) + 1 and upto >= 0.4999 * len(rows) - 1
+    assert all(r.high_catch == int(r.catch_avg > q) for r in rows)
+
+
+def test_approximate_sectors_are_near_the_exact_number(spark, small_dir):
+    cells = {}
+    for r in read_table(spark, small_dir, "forecast_records").select("fish_month_str", "region_id").collect():
+        cells.setdefault(r.fish_month_str, []).append(r.region_id)
+    rows = planner.approx_active_sectors(spark, small_dir).collect()
+    assert {r.fish_month_str: r.exact_rows for r in rows} == {m: len(c) for m, c in cells.items()}
+    assert all(abs(r.approx_cells - len(set(cells[r.fish_month_str]))) <= 1 + 0.05 * len(set(cells[r.fish_month_str])) for r in rows)
+
+
+def test_peak_forecast_joins_predictions_with_species_and_months(spark, small_dir, out_dir):
+    scorer = model.MinMaxScorer()
+    rows = forecast.peak_forecast(spark, small_dir, out_dir, scorer).collect()
+    seen, peaks = {}, {}
+    for r in read_table(spark, small_dir, "catch_records").dropDuplicates(["ship", "set", "scientificName"]).where("Latitude is not null and Longitude is not null").select(
+            cell_key(grid_round(F.col("Latitude")), grid_round(F.col("Longitude"))).alias("cell"), "scientificName").collect():
+        seen.setdefault(r.cell, Counter())[r.scientificName] += 1
+    for r in observations.peak_months(spark, small_dir).collect():
+        peaks.setdefault(r.region_id, []).append((r["rank"], r.best_month))
+    expected = []
+    for p in forecast.lagged_predictions(spark, small_dir, f"{out_dir}/again", scorer).collect():
+        counts = seen.get(p.region_id)
+        top = counts and sorted(counts, key=lambda name: (-counts[name], name))[:3]
+        months = (top and peaks.get(p.region_id)) or [(None, None)]
+        expected += [(p.region_id, rank, p["yield"], top, month) for rank, month in months]
+    assert sorted(map(repr, expected)) == sorted(repr((r.region_id, r.peak_rank, r["yield"], r.species, r.best_month)) for r in rows)
+
+
+def test_classifier_learns_what_density_says(spark, small_dir, out_dir, monkeypatch):
+    """Invented pairs in which a high density always goes with a high catch."""
+    pairs = spark.range(400).selectExpr("concat('c', id) region_id", "date'2024-03-01' month", "double(id) larvae_density", "double(id) catch_avg")
+    monkeypatch.setattr(forecast, "_lagged_pairs", lambda spark, data_dir: pairs)
+    report = forecast.train_classifier(spark, small_dir, out_dir, model.ForestScorer(num_trees=20, max_depth=5)).first().asDict()
+    assert min(v for k, v in report.items() if "auc" in k or "acc" in k) > 0.95
+    stored = model.ForestScorer.apply(PipelineModel.load(f"{out_dir}/model"), pairs).collect()
+    assert all((r.probability > 0.5) == (r.larvae_density > 199.5) for r in stored if abs(r.larvae_density - 199.5) > 5)
+
+
+def test_fresh_recommendations_come_from_the_rebuilt_forecasts(spark, small_dir, out_dir):
+    recs = planner.fresh_recommendations(spark, small_dir, out_dir, model.MinMaxScorer()).collect()
+    rebuilt = {(r.region_id, r.fish_month_str): set(r.species or []) for r in spark.read.parquet(f"{out_dir}/forecast_records").collect()}
+    by_request = {}
+    for r in recs:
+        assert r.species in rebuilt[r.region_id, r.fish_month_str]
+        by_request.setdefault(r.request_id, []).append((r["rank"], -r.score))
+    assert recs and all([n for n, _ in sorted(x)] == list(range(1, len(x) + 1)) and [s for _, s in sorted(x)] == sorted(s for _, s in x) for x in by_request.values())
+
+
+def test_sessions_equal_a_plain_replay_however_events_arrive(spark, small_dir, out_dir):
+    events = read_table(spark, small_dir, "saved_item_events").orderBy("received_at").collect()
+    schema, third = schemas.SAVED_ITEM_EVENTS, len(events) // 3
+    for i in (0, 2, 1):  # the last third arrives before the second, and a stop lies between
+        spark.createDataFrame(events[i * third : (i + 1) * third if i < 2 else None], schema).coalesce(1).write.mode("append").parquet(f"{out_dir}/events")
+        if i != 2:
+            found = streams.saved_list_sessions(spark, f"{out_dir}/events", f"{out_dir}/job")
+    users = {}
+    for r in {r.event_id: r for r in events}.values():
+        users.setdefault(r.user_id, []).append((r.added_at, r.op))
+    expected = []
+    for user, changes in users.items():
+        bursts, last = [], None
+        for at, op in sorted(changes):
+            if last is None or at - last >= 30 * 60_000:
+                bursts.append([])
+            bursts[-1].append((at, op))
+            last = at
+        expected += [(user, b[0][0], b[-1][0], len(b), *(sum(op == o for _, op in b) for o in ("add", "remove", "clear"))) for b in bursts]
+    millis = [F.unix_millis(c).alias(c) for c in ("session_start", "session_end")]
+    assert sorted(map(tuple, found.select("user_id", *millis, "events", "adds", "removes", "clears").collect())) == sorted(expected)
