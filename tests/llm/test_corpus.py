@@ -134,6 +134,25 @@ def test_reply_trees_give_their_best_paths(spark):
     assert chat.format_trees(df.limit(0)).count() == 0
 
 
+def test_best_paths_equal_those_of_a_full_listing(spark):
+    """Random forests of made-up messages; scores are eighths, so that sums are exact and ties occur."""
+    rng = random.Random(5)
+    rows = [(tree, 10 * tree + i, rng.choice([None, *range(10 * tree, 10 * tree + i)]) if i else None, "user", f"m{i}", rng.randrange(4) / 8) for tree in range(40) for i in range(10)]
+    rows += [(None, i, i - 1 if i else None, "assistant", f"n{i}", 0.5) for i in range(3)]
+    parent, score, text = {(r[0], r[1]): r[2] for r in rows}, {(r[0], r[1]): r[5] for r in rows}, {(r[0], r[1]): r[4] for r in rows}
+    listed = defaultdict(list)
+    for tree, leaf in parent.keys() - {(t, p) for (t, _), p in parent.items()}:
+        path, at = [], leaf
+        while at is not None:
+            path.append((tree, at))
+            at = parent[tree, at]
+        listed[tree].append((-sum(score[m] for m in path) / len(path), leaf, [text[m] for m in reversed(path)]))
+    expected = {(tree, rank): path[2] for tree, found in listed.items() for rank, path in enumerate(sorted(found)[:3], 1)}
+    df = spark.createDataFrame(rows, "tree long, message long, answers long, role string, text string, score double")
+    found = chat.format_trees(df, best=3).select("tree", "rank", chat.read_turns(F.col("formatted")).alias("turns")).collect()
+    assert {(r.tree, r["rank"]): [t.text for t in r.turns] for r in found} == expected
+
+
 def test_pipeline_stages_keep_clean_documents(spark, data_root, tokenizer_dir):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
     odd = docs.limit(3).withColumns({"doc_id": F.col("doc_id") + 10**6, "text": F.lit(None).cast("string"), "lang": F.lit(None).cast("string")})
