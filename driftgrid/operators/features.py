@@ -18,6 +18,7 @@ from driftgrid.functions.dates import month_name, month_start
 from driftgrid.functions.grid import cell_key, grid_bin
 from driftgrid.functions.text import nan_to_null, parse_decimal
 from driftgrid.operators.ingest import located_catch, located_samples
+from driftgrid.session import checkpointed
 
 SIGNAL_COLUMNS = ["region_id", "lat_bin", "lon_bin", "month", "larvae_density", "n_samples"]
 
@@ -155,18 +156,23 @@ def _stage(df: DataFrame, name: str) -> DataFrame:
                   F.count_distinct("region_id").alias("cells"))
 
 
-def coverage_counts(larvae: DataFrame, catch: DataFrame) -> DataFrame:
-    """Row and distinct-cell counts at each stage of both forecasting passes."""
-    means = cell_means(larvae, catch)
-    overlap = cell_overlap(larvae, catch)
+def coverage_counts(larvae: DataFrame, catch: DataFrame, lag_months: int = 2) -> DataFrame:
+    """Row and distinct-cell counts at each stage of both forecasting passes.
+
+    The monthly series and the cell means are stored, and the pairs of either pass
+    are counted from them, not from the raw tables again.
+    """
+    signal, outcome, means = map(checkpointed, (monthly_signal(larvae), monthly_outcome(catch), cell_means(larvae, catch)))
+    with_signal, with_outcome = F.col("larvae_density").isNotNull(), F.col("catch_avg").isNotNull()
+    shifted = outcome.where(with_outcome).select("lat_bin", "lon_bin", F.add_months("month", -lag_months).alias("month"))
     stages = [
-        _stage(monthly_signal(larvae), "signal_monthly"),
-        _stage(monthly_outcome(catch), "outcome_monthly"),
-        _stage(lagged_join(larvae, catch), "lagged_pairs"),
-        _stage(overlap.where(F.col("grid") == "a"), "overlap_a"),
-        _stage(means.where(F.col("larvae_density").isNotNull()), "signal_cells_b"),
-        _stage(means.where(F.col("catch_avg").isNotNull()), "outcome_cells_b"),
-        _stage(cell_join(larvae, catch), "cell_pairs_b"),
+        _stage(signal, "signal_monthly"),
+        _stage(outcome, "outcome_monthly"),
+        _stage(signal.where(with_signal).join(shifted, ["lat_bin", "lon_bin", "month"]), "lagged_pairs"),
+        _stage(cell_overlap(larvae, catch).where(F.col("grid") == "a"), "overlap_a"),
+        _stage(means.where(with_signal), "signal_cells_b"),
+        _stage(means.where(with_outcome), "outcome_cells_b"),
+        _stage(means.where(with_signal & with_outcome), "cell_pairs_b"),
     ]
     return reduce(DataFrame.unionByName, stages)
 

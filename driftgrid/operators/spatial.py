@@ -57,11 +57,11 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
 PIECES_PER_TASK = 16
 
 
-def _spread(queries: DataFrame, targets: DataFrame, cell: list[str]) -> tuple[DataFrame, DataFrame]:
+def spread(queries: DataFrame, targets: DataFrame, cell: list[str], by: tuple[str, ...] = ("q_lat", "q_lon")) -> tuple[DataFrame, DataFrame]:
     """Both sides with ``piece``, to be joined on ``cell`` and ``piece``.
 
-    The queries of a cell are dealt over as many pieces as its share of all pairs
-    asks for, and each piece gets its own copy of the cell's targets. There are
+    The queries of a cell are dealt, by a hash of their columns ``by``, over as many
+    pieces as its share of all pairs asks for, and each piece gets its own copy of the cell's targets. There are
     never more pieces than queries, so the copies stay well below the pairs.
     """
     pieces = PIECES_PER_TASK * _fan_out_partitions(queries)
@@ -70,7 +70,7 @@ def _spread(queries: DataFrame, targets: DataFrame, cell: list[str]) -> tuple[Da
     total = work.agg(F.sum("_pairs")).first()[0] or 1.0
     ways = F.least("_nq", F.ceil(F.col("_pairs") * F.lit(pieces / total))).cast("int")
     ways = work.select(*cell, ways.alias("_ways"))
-    q = queries.join(ways, cell).withColumn("piece", F.pmod(F.xxhash64("q_lat", "q_lon"), "_ways").cast("int")).drop("_ways")
+    q = queries.join(ways, cell).withColumn("piece", F.pmod(F.xxhash64(*by), "_ways").cast("int")).drop("_ways")
     t = targets.join(ways, cell).withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))).drop("_ways")
     parts = _fan_out_partitions(queries)
     return q.repartition(parts, *cell, "piece"), t.repartition(parts, *cell, "piece")
@@ -100,7 +100,7 @@ def radius_pairs(queries: DataFrame, targets: DataFrame, max_km: float, broadcas
          .drop("_qx", "_qy", "_qz", "_o"))
     keys = ["cx", "cy", "cz"]
     if not broadcast_targets:
-        q, t = _spread(q, t, keys)
+        q, t = spread(q, t, keys)
         keys = [*keys, "piece"]
     d = haversine_km(F.col("q_lat"), F.col("q_lon"), F.col("t_lat"), F.col("t_lon"))
     return (q.join(t, keys).drop(*keys)
@@ -125,7 +125,7 @@ def _grid_pairs(queries: DataFrame, targets: DataFrame, side: float) -> DataFram
          .withColumns({"gx": _cube(F.col("q_lat"), side) + F.col("_o.a"),
                        "gy": _cube(F.col("q_lon"), side) + F.col("_o.b")})
          .drop("_o"))
-    q, t = _spread(q, t, ["gx", "gy"])
+    q, t = spread(q, t, ["gx", "gy"])
     d2 = squared_degrees(F.col("q_lat"), F.col("q_lon"), F.col("t_lat"), F.col("t_lon"))
     return (q.join(t, ["gx", "gy", "piece"]).drop("gx", "gy", "piece")
             .withColumn("d2", d2).where(F.col("d2") <= F.lit(side * side)))
