@@ -14,7 +14,7 @@ from driftgrid.functions.geo import haversine_km
 from driftgrid.functions.grid import cell_key, grid_floor, grid_round, normalize_cell_key
 from driftgrid.functions.labels import pct_half_even, pct_half_up, threshold_label
 from driftgrid.functions.text import ical_escape, parse_decimal
-from driftgrid.operators import model, saved, search, spatial
+from driftgrid.operators import model, saved, search, spatial, zones
 from driftgrid.operators.insights import request_dates
 
 
@@ -106,6 +106,14 @@ def test_radius_join_spreads_a_crowded_coast(spark):
     assert max(r["count"] for r in pairs) < 2 * 1500 * 500 / int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_trips_of_a_crowded_week_are_split_over_tasks(spark):
+    trips = spark.range(1200).selectExpr("id AS request_id", "date'2024-07-02' AS start", "date'2024-07-04' AS end")
+    flat = spark.range(300).selectExpr("concat('z', id) AS zone_id", "date'2024-07-03' AS window_start", "date'2024-07-05' AS window_end")
+    pairs = zones.bucketed_overlaps(trips, flat, ("request_id",)).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in pairs) == 1200 * 300
+    assert max(r["count"] for r in pairs) < 2 * 1200 * 300 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_nearest_record_equals_brute_force(spark):
     q = _random_points(120, 3)
     t = [(lat, lon, i) for i, (lat, lon) in enumerate(_random_points(80, 4))]
