@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DateType, DoubleType, IntegerType, StringType, StructField, StructType)
 
 from driftgrid.functions.dates import month_start
-from driftgrid.functions.grid import normalize_cell_key, parse_cell_key
+from driftgrid.functions.grid import grid_round, normalize_cell_key, parse_cell_key
 from driftgrid.functions.labels import threshold_label
-from driftgrid.operators import accuracy, features, model
+from driftgrid.operators import accuracy, features, ingest, model, weights
 from driftgrid.session import checkpointed, output_dir
 from driftgrid.sources import sinks
 from driftgrid.sources.tables import read_table
@@ -221,10 +221,7 @@ def upcoming_forecast(spark: SparkSession, data_dir: str, out_dir: str | None =
     scorer = scorer or model.ForestScorer()
     larvae, catch = _inputs(spark, data_dir)
     labelled = checkpointed(model.median_label(_lagged_pairs(spark, data_dir)))
-    last = located_catch_months(catch).agg(F.max("month")).first()[0]
-    newest = (features.monthly_signal(larvae).where(F.col("larvae_density").isNotNull())
-              .withColumn("fish_month", F.add_months("month", 2)))
-    newest = newest.where(F.col("fish_month") > F.lit(last)) if last else newest
+    newest = _without_catch_yet(features.monthly_signal(larvae), catch)
     lists = features.species_lists(features.top_species(features.species_counts(catch, grid="round")))
     forecast = (scorer(labelled, checkpointed(newest)).join(lists, "region_id", "left")
                 .select("region_id", "month", "fish_month", F.col("lat_bin").alias("lat"), F.col("lon_bin").alias("lon"),
@@ -233,6 +230,27 @@ def upcoming_forecast(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _stored(forecast, f"{output_dir(spark, 'upcoming_forecast', out_dir)}/forecast")
 
 
+def _without_catch_yet(signal: DataFrame, catch: DataFrame) -> DataFrame:
+    """Densities whose fishing month, two months on, is later than the last catch."""
+    last = located_catch_months(catch).agg(F.max("month")).first()[0]
+    newest = signal.where(F.col("larvae_density").isNotNull()).withColumn("fish_month", F.add_months("month", 2))
+    return newest.where(F.col("fish_month") > F.lit(last)) if last else newest
+
+
+def catch_weight_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Kilograms that a haul of each species will bring per cell and coming fishing month.
+
+    Every species carries the error of such forecasts over the last twelve months. Replaces the previous forecast.
+    """
+    larvae, catch = _inputs(spark, data_dir)
+    signal = checkpointed(features.monthly_signal(larvae))
+    hauls = ingest.catch_ingest(catch)[0].withColumns(
+        {"lat_bin": grid_round(F.col("lat")), "lon_bin": grid_round(F.col("lon")), "month": month_start(F.col("ts"))})
+    seen = checkpointed(weights.observations(hauls, signal))
+    forecast = weights.weight_forecast(seen, _without_catch_yet(signal, catch))
+    return _stored(forecast, f"{output_dir(spark, 'catch_weight_forecast', out_dir)}/forecast")
+
+
 def located_catch_months(catch: DataFrame) -> DataFrame:
     """Months of the catch rows that have a position and a time (copies included)."""
     known = F.col("datetime_UTC").isNotNull() & F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftgrid.functions.dates import month_start
-from driftgrid.operators import features, ingest, profiles
+from driftgrid.operators import features, ingest, positions, profiles
 from driftgrid.session import output_dir
 from driftgrid.sources.tables import read_catch_csv, read_table
 
@@ -53,6 +53,17 @@ def larvae_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
                            for c in ingest.LARVAE_CLEAN_COLUMNS])
 
 
+def tow_position_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every tow with a position that can be right; tows left without one are listed apart."""
+    repaired = positions.repaired_positions(_larvae(spark, data_dir))
+    out = output_dir(spark, "tow_position_repair", out_dir)
+    repaired.write.mode("overwrite").parquet(f"{out}/tows")
+    stored = spark.read.schema(repaired.schema).parquet(f"{out}/tows")
+    lost = stored.where("source = 'none'").select("sample_id", "station_id", "old_latitude", "old_longitude")
+    lost.write.mode("overwrite").json(f"{out}/without_position")
+    return stored
+
+
 def catch_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write typed catch rows, quarantined rows and a count of each count status."""
     return _store_catch(_catch(spark, data_dir), output_dir(spark, "catch_ingest", out_dir))
