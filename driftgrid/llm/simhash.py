@@ -95,17 +95,21 @@ def _close_links(prints: DataFrame) -> DataFrame:
 
 
 def _far_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links within ``max_bits`` between different groups of ``print``, ``root``, ``alone``."""
+    """Links within ``max_bits`` between different groups of ``print``, ``root``, ``alone``.
+
+    Every fingerprint has 64 variants, which Spark's size estimates leave out. The joins
+    name their method, or millions of variants would be gathered for a broadcast.
+    """
     keyed = prints.select("print", "root", "alone", F.explode(_variants("print")).alias("key"))
     other = keyed.select("key", F.col("print").alias("print_b"), F.col("root").alias("root_b"), F.col("alone").alias("alone_b"))
     near = bit_distance("print", "print_b") <= max_bits
-    single = keyed.where("alone").join(other, "key").where(near & F.expr("print <> print_b and (not alone_b or print < print_b)"))
+    single = keyed.where("alone").join(other.hint("merge"), "key").where(near & F.expr("print <> print_b and (not alone_b or print < print_b)"))
     # Grouped fingerprints: only where groups meet, and never those of the group with the most in a key with each other.
     grouped = keyed.where("not alone")
     held = grouped.groupBy("key", "root").agg(F.count("*").alias("n"))
     meeting = held.groupBy("key").agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("roots")).where("roots > 1")
-    rest = grouped.join(meeting, "key").where("root <> most.root").select("key", "print", "root")
-    across = rest.join(other.where("not alone_b"), "key").where(near & F.expr("root <> root_b"))
+    rest = grouped.join(meeting.hint("merge"), "key").where("root <> most.root").select("key", "print", "root")
+    across = rest.join(other.where("not alone_b").hint("merge"), "key").where(near & F.expr("root <> root_b"))
     ends = (F.col("root").alias("a"), F.col("root_b").alias("b"))
     return single.select(*ends).unionByName(across.select(*ends))
 

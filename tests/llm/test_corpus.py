@@ -48,6 +48,12 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group)) and kept.columns == df.columns
 
 
+def test_variants_of_fingerprints_are_never_broadcast(spark):
+    prints = spark.range(50).selectExpr("xxhash64(id) print", "xxhash64(id) root", "id % 2 = 0 alone")
+    plan = simhash._far_links(prints, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def _one_by_one(lengths: list[int], capacity: int) -> int:
     room: list[int] = []
     for n in sorted(lengths, reverse=True):
