@@ -140,3 +140,11 @@ def test_plan_texts_cannot_break_or_add_lines(spark):
     assert "\r" not in "".join(lines) and lines.count("END:VEVENT") == lines.count("BEGIN:VEVENT") == 1
     names = [line.split(":")[0] for line in lines if line]
     assert "X" not in names and names.count("UID") == names.count("SUMMARY") == 1
+
+
+def test_small_documents_are_written_by_many_tasks(spark, out_dir):
+    docs = spark.range(40).select("id", F.concat(F.lit("text "), F.col("id").cast("string")).alias("document"))
+    sinks.write_documents(docs, out_dir, "id", "document")
+    back = spark.read.text(out_dir).withColumn("task", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).collect()
+    assert {r.id: r.value for r in back} == {i: f"text {i}" for i in range(40)} and len(back) == 40
+    assert len({r.task for r in back}) > 1
