@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftgrid.operators import baskets, density, hotspots, itineraries, quantiles
-from driftgrid.operators.zones import trip_windows, zone_forecasts_flat
+from driftgrid.operators.zones import search_zones, trip_windows, zone_forecasts_flat
 from driftgrid.plans import catch, density as density_jobs, zones
 
 
@@ -181,3 +181,12 @@ def test_summaries_merge_in_any_order(spark):
     last = F.lit("2024-06-01").cast("date")
     ask = lambda s: [tuple(r) for r in quantiles.period_quantiles(s, last, last).select("species", "n", "q10", "q50", "q90").collect()]
     assert ask(summaries) == ask(summaries.orderBy(F.desc("month"))) and ask(summaries)[0][:2] == ("squid", 600)
+
+
+def test_a_popular_zone_search_is_dealt_over_tasks(spark):
+    zones = spark.range(30).selectExpr("concat('Z', id) zone_id", "concat('Bank ', id) name", "'Oregon' region")
+    asked = [(i, " OREGON ") for i in range(60)] + [(60, "Z7"), (60, "bank 7"), (61, "nowhere"), (62, None)]
+    found = search_zones(spark.createDataFrame(asked, "request_id long, location string"), zones)
+    assert sorted(map(tuple, found.collect())) == sorted([(i, f"Z{z}") for i in range(60) for z in range(30)] + [(60, "Z7")])
+    once = search_zones(spark.createDataFrame(asked[:60], "request_id long, location string"), zones)
+    assert once.select(F.spark_partition_id()).distinct().count() > 1
