@@ -115,7 +115,10 @@ def _far_links(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``print`` and ``component_id`` for every row of ``docs``."""
+    """``doc_id``, ``print`` and ``component_id`` for every row of ``docs``.
+
+    No side of a join is gathered for a broadcast: each grows with the documents.
+    """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be between 0 and {MAX_BITS}")
     printed = checkpointed(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle).alias("print")))
@@ -123,18 +126,18 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = MAX
     close = components(_close_links(prints) if max_bits >= 2 else prints.selectExpr("print a", "print b").limit(0))
     close = close.withColumnRenamed("node", "print")
     rooted = checkpointed(
-        prints.join(close, "print", "left").select("print", "first_id", F.coalesce("root", "print").alias("root"), F.col("root").isNull().alias("alone"))
+        prints.join(close.hint("merge"), "print", "left").select("print", "first_id", F.coalesce("root", "print").alias("root"), F.col("root").isNull().alias("alone"))
     )
     far = components(_far_links(rooted, max_bits)).select(F.col("node").alias("root"), F.col("root").alias("top"))
-    topped = rooted.join(far, "root", "left").select("print", "first_id", F.coalesce("top", "root").alias("top"))
+    topped = rooted.join(far.hint("merge"), "root", "left").select("print", "first_id", F.coalesce("top", "root").alias("top"))
     smallest = topped.groupBy("top").agg(F.min("first_id").alias("component_id"))
-    groups = topped.join(smallest, "top").select("print", "component_id")
-    return printed.join(groups, "print").select("doc_id", "print", "component_id")
+    groups = topped.join(smallest.hint("merge"), "top").select("print", "component_id")
+    return printed.join(groups.hint("merge"), "print").select("doc_id", "print", "component_id")
 
 
 def keep_one_each(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents whose id is the smallest of their group; of rows that repeat an id, one stays."""
     groups = checkpointed(group_near_duplicates(docs, shingle, max_bits))
-    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    kept = docs.join(groups.where("doc_id = component_id").select("doc_id").hint("merge"), "doc_id", "left_semi").select(*docs.columns)
     repeated = groups.groupBy("doc_id").count().where("count > 1")
     return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])

@@ -54,6 +54,12 @@ def test_variants_of_fingerprints_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_grouping_near_copies_gathers_nothing_for_a_broadcast(spark):
+    df = spark.range(300).selectExpr("id doc_id", "concat_ws(' ', id, id * 7, id * 11, id * 13, id % 5) text")
+    for found in (simhash.group_near_duplicates(df), simhash.keep_one_each(df)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def _one_by_one(lengths: list[int], capacity: int) -> int:
     room: list[int] = []
     for n in sorted(lengths, reverse=True):
