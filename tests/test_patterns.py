@@ -109,6 +109,16 @@ def test_hotspots_equal_all_pairs(spark):
     assert hotspots.hotspots(df.limit(0))[0].collect() == []
 
 
+def test_hotspots_store_no_pairs_of_neighbours(spark, monkeypatch):
+    """Hauls that all lie in one place are stored once each, however many neighbours they have."""
+    stored, keep = [], hotspots.checkpointed
+    monkeypatch.setattr(hotspots, "checkpointed", lambda df: stored.append(keep(df)) or stored[-1])
+    df = spark.range(600).selectExpr("'s' ship", "int(id) set", "33 + id % 200 / 1e4 lat", "-118D lon", "double(id) total_number")
+    lone = spark.range(900).selectExpr("'t' ship", "int(id) set", "-40 + id / 10 lat", "20D lon", "double(id) total_number")
+    found, _ = hotspots.hotspots(df.unionByName(lone))
+    assert found.count() > 200 and max(s.count() for s in stored) <= 1500
+
+
 def test_species_caught_together_equal_counting_all_sets(spark):
     rng = random.Random(5)
     rows = [("s", h, rng.choice([n, f" {n.upper()} "]), rng.choice([None, 0.0, 3.0, 9.0])) for h in range(150) for n in rng.sample(["anchovy", "sardine", "squid", "hake", "smelt", "eulachon"], rng.randint(1, 5))]
