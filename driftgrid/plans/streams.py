@@ -30,11 +30,11 @@ def monthly_series_upsert(spark: SparkSession, data_dir: str, cutoff=None, out_d
     return store.series()
 
 
-def monthly_signal_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the tow stream over the files in ``source_dir`` and return the series."""
+def monthly_signal_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+    """Run the tow stream over the files in ``source_dir``, so many at a time, and return the series."""
     root = f"{output_dir(spark, 'monthly_signal_stream', out_dir)}/{new_run_id()}"
     store = series.MonthlySeriesStore(spark, f"{root}/series")
-    series.stream_into_series(spark, source_dir, store, f"{root}/checkpoint", schemas.LARVAE_SAMPLES)
+    series.stream_into_series(spark, source_dir, store, f"{root}/checkpoint", schemas.LARVAE_SAMPLES, files_per_trigger)
     return store.series()
 
 

@@ -30,7 +30,7 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
 from driftgrid.functions.dates import month_start
 from driftgrid.functions.grid import cell_key, grid_bin
 from driftgrid.functions.text import nan_to_null
-from driftgrid.session import new_run_id
+from driftgrid.session import checkpointed, new_run_id
 
 STATE_SCHEMA = StructType([
     StructField("lat_bin", DoubleType()), StructField("lon_bin", DoubleType()), StructField("month", DateType()),
@@ -96,9 +96,10 @@ class MonthlySeriesStore:
         touched = sorted(str(r[0]) for r in located.select("month").distinct().collect())
         if not touched:
             return version
-        fresh = (located.dropDuplicates(["sample_id"])
-                 .join(self.ledger(touched), ["sample_id", "month"], "left_anti")
-                 .select("sample_id", "month", "latitude", "longitude", "larvae_count"))
+        # Kept, since the months, the ledger and the sums below all read it.
+        fresh = checkpointed(located.dropDuplicates(["sample_id"])
+                             .join(self.ledger(touched), ["sample_id", "month"], "left_anti")
+                             .select("sample_id", "month", "latitude", "longitude", "larvae_count"))
         run = f"{self.root}/v{version + 1:06d}-{new_run_id()}"
         fresh_months = {str(r[0]) for r in fresh.select("month").distinct().collect()}
         # Each month goes to its own folder and keeps ``month`` in the files, so

@@ -104,6 +104,16 @@ def test_unreadable_manifest_is_not_an_empty_store(spark, out_dir):
         store.series()
 
 
+def test_a_merge_reads_its_tows_once(spark, out_dir):
+    read = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda i: read.add(1) or i, "long")
+    tows = spark.range(40).select(seen("id").alias("sample_id"), F.expr("timestamp'2020-01-05 00:00:00' time"), F.expr("33D latitude"),
+                                  F.expr("-118D longitude"), F.expr("double(id) larvae_count"))
+    store = MonthlySeriesStore(spark, out_dir)
+    store.merge(tows)
+    assert read.value == 40 and [(r.larvae_density, r.n_samples) for r in store.series().collect()] == [(19.5, 40)]
+
+
 def test_calendar_texts_cannot_break_lines(spark):
     row = spark.createDataFrame([("a,b\r\nEND:VEVENT", "hi;gh", "x")], "s string, y string, l string")
     event = row.select(exports.day_event(F.lit("2030-01-02").cast("date"), F.col("s"), F.col("y"), F.lit(None).cast("int"), F.col("l"))).first()[0]
