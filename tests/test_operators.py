@@ -139,6 +139,15 @@ def test_nearest_in_degrees_equals_brute_force(spark):
         assert got[(a, b)] == best[2]
 
 
+def test_nearest_search_sorts_only_the_nearest_pairs(spark, monkeypatch):
+    plans, keep = [], spatial.checkpointed
+    monkeypatch.setattr(spatial, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString() + df._jdf.queryExecution().executedPlan().toString()) or keep(df))
+    queries = spark.range(50).selectExpr("id / 100 q_lat", "0D q_lon")
+    targets = spark.range(50).selectExpr("id / 100 t_lat", "0.001D t_lon", "string(id) name")
+    assert spatial.nearest_in_degrees(queries, targets, "name", []).count() == 50
+    assert any("_least" in p for p in plans) and all("_least" in p for p in plans if "SortAggregate" in p)
+
+
 def test_substring_matches_equals_brute_force(spark):
     terms = ["", "a", "sa", "sar", "sardine", "ñ", "zzz", "pacific sar"]
     texts = ["pacific sardine", "northern anchovy", "año", "s", "sa", "market squid"]
