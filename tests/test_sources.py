@@ -158,3 +158,16 @@ def test_small_documents_are_written_by_many_tasks(spark, out_dir):
     back = spark.read.text(out_dir).withColumn("task", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).collect()
     assert {r.id: r.value for r in back} == {i: f"text {i}" for i in range(40)} and len(back) == 40
     assert len({r.task for r in back}) > 1
+
+
+def test_one_json_array_is_read_by_many_tasks(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("id k", "concat(',', id, ' [', char(10), ']') v", "if(id % 3 = 0, null, id / 7) x")
+    sinks.write_json_array(rows, str(tmp_path / "array"), key="k")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        back = sinks.read_json_array(spark, str(tmp_path / "array"), rows.schema)
+        assert back.rdd.getNumPartitions() > 3
+        assert sorted(back.collect()) == sorted(rows.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
